@@ -22,9 +22,9 @@ from lakestar.plans.silver import Silver
 
 # Order of precedence among rows of one order, before the remaining columns in table order.
 CURRENT_ORDER_PRECEDENCE = (
-    F.col("landed_file.file_modification_time"),
-    F.col("order_status"),
-    F.col("order_delivered_customer_date"),
+    "landed_file.file_modification_time",
+    "order_status",
+    "order_delivered_customer_date",
 )
 
 SECONDS_PER_DAY = 86400.0

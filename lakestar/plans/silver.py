@@ -46,7 +46,8 @@ class SilverSpec:
     rules: tuple[Rule, ...] = ()
 
 
-def _specs() -> dict[str, SilverSpec]:
+def silver_specs() -> dict[str, SilverSpec]:
+    """Specs of all silver tables (built on call: rule predicates are session-bound columns)."""
     return {
         "customers": SilverSpec(
             "customers",
@@ -121,7 +122,6 @@ def _specs() -> dict[str, SilverSpec]:
     }
 
 
-SILVER_SPECS: dict[str, SilverSpec] = _specs()
 # Tables in the order they are reported.
 SILVER_TABLES: tuple[str, ...] = (
     "customers",
@@ -145,7 +145,7 @@ def typed(bronze: DataFrame, spec: SilverSpec) -> DataFrame:
 
 def to_silver(bronze: DataFrame, table: str, metrics_name: str | None = None) -> DataFrame:
     """The silver rows of ``table`` from its bronze rows (batch or streaming frame)."""
-    spec = SILVER_SPECS[table]
+    spec = silver_specs()[table]
     return apply_rules(typed(bronze, spec), spec.rules, metrics_name)
 
 
@@ -166,10 +166,10 @@ class Silver:
 
     def typed(self, table: str) -> DataFrame:
         """Bronze rows of ``table`` after casts and before rules."""
-        return typed(self._bronze(table), SILVER_SPECS[table])
+        return typed(self._bronze(table), silver_specs()[table])
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SILVER_SPECS:
+        if name in SILVER_TABLES:
             return self.table(name)
         raise AttributeError(name)
 
@@ -189,7 +189,7 @@ RULE_TABLES = ("customers", "orders", "order_items", "products")
 def silver_rule_report(silver: Silver) -> DataFrame:
     """Per rule of the four ruled tables: rows failing it after the table's casts."""
     parts = [
-        rule_report(silver.typed(t), SILVER_SPECS[t].rules, t) for t in RULE_TABLES
+        rule_report(silver.typed(t), silver_specs()[t].rules, t) for t in RULE_TABLES
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -201,7 +201,7 @@ def rule_failures_by_file(silver: Silver) -> DataFrame:
     """Rule failures per landing file, with the file's row count, for files with failures."""
     parts = []
     for t in RULE_TABLES:
-        spec = SILVER_SPECS[t]
+        spec = silver_specs()[t]
         per_file = silver.typed(t).groupBy(F.col("landed_file.file_name").alias("file_name")).agg(
             F.count(F.lit(1)).alias("file_rows"),
             *[F.count_if(r.fails()).alias(f"r{i}") for i, r in enumerate(spec.rules)],
@@ -235,7 +235,7 @@ def cast_failure_report(silver: Silver) -> DataFrame:
     """Per cast column: non-NULL landed values and how many of them the cast turned to NULL."""
     parts = []
     for t in CAST_REPORT_TABLES:
-        spec = SILVER_SPECS[t]
+        spec = silver_specs()[t]
         bronze = silver.bronze(t)
         aggs = []
         for i, (c, type_name) in enumerate(spec.casts.items()):
