@@ -150,18 +150,27 @@ def to_silver(bronze: DataFrame, table: str, metrics_name: str | None = None) ->
 
 
 class Silver:
-    """Lazily built silver tables over a bronze source; each frame is built once."""
+    """Silver tables, each frame built once.
 
-    def __init__(self, bronze: BronzeReader):
+    By default they are derived lazily from a bronze source.  With ``stored=True`` the
+    reader already returns written silver tables (for example those kept by the silver
+    streams) and they are served as they are.
+    """
+
+    def __init__(self, bronze: BronzeReader, stored: bool = False):
         self._bronze = bronze
+        self._stored = stored
         self._cache: dict[str, DataFrame] = {}
 
     def bronze(self, table: str) -> DataFrame:
+        if self._stored:
+            raise ValueError("a stored silver layer has no bronze source")
         return self._bronze(table)
 
     def table(self, table: str) -> DataFrame:
         if table not in self._cache:
-            self._cache[table] = to_silver(self._bronze(table), table)
+            source = self._bronze(table)
+            self._cache[table] = source if self._stored else to_silver(source, table)
         return self._cache[table]
 
     def typed(self, table: str) -> DataFrame:
