@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakestar.plans import history, marts, operations, quality, silver
+from lakestar.plans import cities, history, marts, operations, quality, silver
 from lakestar.plans.gold import Star, star_from_folder, surviving_seller_rows
 from lakestar.plans.rebuild import rebuild_gold, table_sizes
 from lakestar.session import new_work_dir
@@ -372,3 +372,8 @@ def orders_with_city_at_purchase(spark: SparkSession, folder: str) -> DataFrame:
     s = _star(spark, folder).silver
     hist = history.replay_history(s.customers, history.MONTHLY_RUN_TIMES)
     return history.orders_with_city_at_purchase(s, hist)
+
+
+def city_name_normalization(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical city names for every landed city spelling of customers, sellers and points."""
+    return cities.city_name_normalization(_star(spark, folder).silver)

@@ -9,8 +9,10 @@ passes through as lineage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,10 +48,9 @@ class SilverSpec:
     rules: tuple[Rule, ...] = ()
 
 
-def silver_specs() -> dict[str, SilverSpec]:
-    """Specs of all silver tables (built on call: rule predicates are session-bound columns)."""
+def _spec_builders() -> dict[str, Callable[[], SilverSpec]]:
     return {
-        "customers": SilverSpec(
+        "customers": lambda: SilverSpec(
             "customers",
             rules=(
                 Rule("customer_id_is_not_null", F.col("customer_id").isNotNull()),
@@ -59,7 +60,7 @@ def silver_specs() -> dict[str, SilverSpec]:
                 ),
             ),
         ),
-        "orders": SilverSpec(
+        "orders": lambda: SilverSpec(
             "orders",
             casts={
                 "order_purchase_timestamp": "timestamp",
@@ -74,14 +75,14 @@ def silver_specs() -> dict[str, SilverSpec]:
                 Rule("order_status_valid", F.col("order_status").isin(*ORDER_STATUSES)),
             ),
         ),
-        "order_items": SilverSpec(
+        "order_items": lambda: SilverSpec(
             "order_items",
             casts={"order_item_id": "int", "price": "decimal(12,2)", "freight_value": "decimal(12,2)"},
             rules=(
                 Rule("price_is_valid", F.col("price").isNotNull() & (F.col("price") > 0)),
             ),
         ),
-        "products": SilverSpec(
+        "products": lambda: SilverSpec(
             "products",
             casts={
                 "product_name_lenght": "int",
@@ -105,10 +106,10 @@ def silver_specs() -> dict[str, SilverSpec]:
                 ),
             ),
         ),
-        "geolocation": SilverSpec(
+        "geolocation": lambda: SilverSpec(
             "geolocation", casts={"geolocation_lat": "double", "geolocation_lng": "double"}
         ),
-        "order_payments": SilverSpec(
+        "order_payments": lambda: SilverSpec(
             "order_payments",
             casts={
                 "payment_sequential": "int",
@@ -116,12 +117,28 @@ def silver_specs() -> dict[str, SilverSpec]:
                 "payment_value": "decimal(12,2)",
             },
         ),
-        "order_reviews": SilverSpec("order_reviews", casts={"review_score": "int"}),
-        "sellers": SilverSpec("sellers"),
-        "category_translation": SilverSpec("category_translation"),
+        "order_reviews": lambda: SilverSpec("order_reviews", casts={"review_score": "int"}),
+        "sellers": lambda: SilverSpec("sellers"),
+        "category_translation": lambda: SilverSpec("category_translation"),
     }
 
 
+_SPEC_CACHE: dict[tuple[int, str], SilverSpec] = {}
+
+
+def silver_spec(table: str) -> SilverSpec:
+    """Spec of one silver table, built once per Spark context (rules hold session columns)."""
+    key = (id(SparkContext._active_spark_context), table)
+    if key not in _SPEC_CACHE:
+        _SPEC_CACHE[key] = _spec_builders()[table]()
+    return _SPEC_CACHE[key]
+
+
+def silver_specs() -> dict[str, SilverSpec]:
+    """Specs of all silver tables."""
+    return {t: silver_spec(t) for t in SILVER_TABLES}
+
+
 # Tables in the order they are reported.
 SILVER_TABLES: tuple[str, ...] = (
     "customers",
@@ -145,7 +162,7 @@ def typed(bronze: DataFrame, spec: SilverSpec) -> DataFrame:
 
 def to_silver(bronze: DataFrame, table: str, metrics_name: str | None = None) -> DataFrame:
     """The silver rows of ``table`` from its bronze rows (batch or streaming frame)."""
-    spec = silver_specs()[table]
+    spec = silver_spec(table)
     return apply_rules(typed(bronze, spec), spec.rules, metrics_name)
 
 
@@ -175,7 +192,7 @@ class Silver:
 
     def typed(self, table: str) -> DataFrame:
         """Bronze rows of ``table`` after casts and before rules."""
-        return typed(self._bronze(table), silver_specs()[table])
+        return typed(self._bronze(table), silver_spec(table))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SILVER_TABLES:
@@ -198,7 +215,7 @@ RULE_TABLES = ("customers", "orders", "order_items", "products")
 def silver_rule_report(silver: Silver) -> DataFrame:
     """Per rule of the four ruled tables: rows failing it after the table's casts."""
     parts = [
-        rule_report(silver.typed(t), silver_specs()[t].rules, t) for t in RULE_TABLES
+        rule_report(silver.typed(t), silver_spec(t).rules, t) for t in RULE_TABLES
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -210,7 +227,7 @@ def rule_failures_by_file(silver: Silver) -> DataFrame:
     """Rule failures per landing file, with the file's row count, for files with failures."""
     parts = []
     for t in RULE_TABLES:
-        spec = silver_specs()[t]
+        spec = silver_spec(t)
         per_file = silver.typed(t).groupBy(F.col("landed_file.file_name").alias("file_name")).agg(
             F.count(F.lit(1)).alias("file_rows"),
             *[F.count_if(r.fails()).alias(f"r{i}") for i, r in enumerate(spec.rules)],
@@ -244,7 +261,7 @@ def cast_failure_report(silver: Silver) -> DataFrame:
     """Per cast column: non-NULL landed values and how many of them the cast turned to NULL."""
     parts = []
     for t in CAST_REPORT_TABLES:
-        spec = silver_specs()[t]
+        spec = silver_spec(t)
         bronze = silver.bronze(t)
         aggs = []
         for i, (c, type_name) in enumerate(spec.casts.items()):
