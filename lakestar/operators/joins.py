@@ -37,11 +37,20 @@ def lookup(
     """Add ``columns`` (pairs of lookup column, output name) from ``table`` to ``df``.
 
     The lookup side is projected to the key and requested columns before the join, so only
-    those columns are read and shuffled.
+    those columns are read and shuffled.  Rows whose key is NULL can never match; in a
+    sort-merge join they would all hash to one partition, so they carry a salt (their input
+    partition number) as a second join key that no lookup row has.  Matching rows use salt 0
+    on both sides, which leaves the result unchanged.
     """
     key_alias = f"__lk_{right_key}"
+    salt_alias = f"__lk_salt_{right_key}"
     right = table.select(
-        F.col(right_key).alias(key_alias), *[F.col(src).alias(dst) for src, dst in columns]
+        F.col(right_key).alias(key_alias),
+        # Derived from the key rather than a literal, so the optimizer keeps it as a join key.
+        F.when(F.col(right_key).isNull(), F.lit(-1)).otherwise(F.lit(0)).alias(salt_alias),
+        *[F.col(src).alias(dst) for src, dst in columns],
     )
     lk = F.col(left_key) if isinstance(left_key, str) else left_key
-    return df.join(right, lk == F.col(key_alias), how).drop(key_alias)
+    salted = df.withColumn("__lk_salt", F.when(lk.isNull(), F.spark_partition_id() + 1).otherwise(F.lit(0)))
+    cond = (lk == F.col(key_alias)) & (F.col("__lk_salt") == F.col(salt_alias))
+    return salted.join(right, cond, how).drop(key_alias, salt_alias, "__lk_salt")

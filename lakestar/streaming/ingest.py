@@ -243,11 +243,7 @@ class FeedIngest:
 
     def run(self) -> IngestRun:
         """Process the backlog, stop, and report what this run added."""
-        query = self.start()
-        query.awaitTermination()
-        if query.exception():
-            raise RuntimeError(str(query.exception()))
-        return self._run or IngestRun(self.prefix)
+        return run_together([self])[0]
 
     # ------------------------------------------------------------------ reading
 
@@ -268,6 +264,23 @@ class FeedIngest:
         )
 
 
+def run_together(ingests: list[FeedIngest]) -> list[IngestRun]:
+    """Run several feeds' ingests at once and wait for all of them.
+
+    Each feed keeps its own stream and checkpoint; running them side by side lets their
+    micro-batches share the cluster instead of queueing one feed behind another.
+    """
+    queries = [i.start() for i in ingests]
+    errors = []
+    for q in queries:
+        q.awaitTermination()
+        if q.exception():
+            errors.append(str(q.exception()))
+    if errors:
+        raise RuntimeError("; ".join(errors))
+    return [i._run or IngestRun(i.prefix) for i in ingests]
+
+
 def read_landed_feed(spark: SparkSession, landing: str, prefix: str, file_format: str = "csv") -> DataFrame:
     """Batch read of all of a feed's landed files, header-aware, without ingest state."""
     files = list_landed_files(spark, landing, prefix, file_format)

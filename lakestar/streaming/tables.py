@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from lakestar.operators.dedup import max_row_per_key
 from lakestar.plans.operations import CURRENT_ORDER_PRECEDENCE
-from lakestar.plans.silver import silver_specs, to_silver
+from lakestar.plans.silver import silver_spec, to_silver
 from lakestar.sources.tables import VersionedTable
 
 
@@ -37,38 +37,45 @@ def _finish(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def refresh_silver(
-    spark: SparkSession,
-    table: str,
-    bronze_path: str,
-    bronze_schema: StructType,
-    silver_path: str,
-    checkpoint: str,
-    max_files_per_trigger: int | None = None,
-) -> StreamRun:
-    """Append the silver rows of bronze files not seen before to the silver table.
+@dataclass
+class SilverStream:
+    """Where one silver table is kept and where it reads its bronze rows from."""
+
+    table: str
+    bronze_path: str
+    bronze_schema: StructType
+    silver_path: str
+    checkpoint: str
+    max_files_per_trigger: int | None = None
+
+
+def start_silver(spark: SparkSession, s: SilverStream) -> StreamingQuery:
+    """Start the stream appending the silver rows of new bronze files to the silver table.
 
     The silver transform is the batch one, applied to a stream.  Input rows and per-rule
     failures are observed before the filter and kept rows after it; both arrive with each
     micro-batch's progress report, so counting costs no extra pass.
     """
-    reader = spark.readStream.schema(bronze_schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    source = reader.parquet(bronze_path)
-    metrics = f"rules_{table}"
-    kept = f"kept_{table}"
-    silver = to_silver(source, table, metrics_name=metrics).observe(kept, F.count(F.lit(1)).alias("rows"))
-    query = (
+    reader = spark.readStream.schema(s.bronze_schema)
+    if s.max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(s.max_files_per_trigger))
+    source = reader.parquet(s.bronze_path)
+    silver = to_silver(source, s.table, metrics_name=f"rules_{s.table}").observe(
+        f"kept_{s.table}", F.count(F.lit(1)).alias("rows")
+    )
+    return (
         silver.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", s.checkpoint)
         .trigger(availableNow=True)
-        .queryName(f"silver_{table}")
-        .start(silver_path)
+        .queryName(f"silver_{s.table}")
+        .start(s.silver_path)
     )
-    _finish(query)
-    run = StreamRun(table)
-    rules = [r.name for r in silver_specs()[table].rules]
+
+
+def _collect_run(s: SilverStream, query: StreamingQuery) -> StreamRun:
+    run = StreamRun(s.table)
+    rules = [r.name for r in silver_spec(s.table).rules]
+    metrics, kept = f"rules_{s.table}", f"kept_{s.table}"
     for progress in query.recentProgress:
         observed = progress.observedMetrics or {}
         if kept in observed:
@@ -81,6 +88,28 @@ def refresh_silver(
     return run
 
 
+def refresh_silver_tables(spark: SparkSession, streams: Sequence[SilverStream]) -> dict[str, StreamRun]:
+    """Run the silver streams side by side until each has caught up; counts per table."""
+    queries = [(s, start_silver(spark, s)) for s in streams]
+    for _, q in queries:
+        _finish(q)
+    return {s.table: _collect_run(s, q) for s, q in queries}
+
+
+def refresh_silver(
+    spark: SparkSession,
+    table: str,
+    bronze_path: str,
+    bronze_schema: StructType,
+    silver_path: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> StreamRun:
+    """Run one silver stream until it has caught up; see :func:`start_silver`."""
+    s = SilverStream(table, bronze_path, bronze_schema, silver_path, checkpoint, max_files_per_trigger)
+    return refresh_silver_tables(spark, [s])[table]
+
+
 def upsert_latest(
     source: DataFrame,
     key: str,
