@@ -52,18 +52,29 @@ def rule_metrics(rules: Sequence[Rule]) -> list[Column]:
     ]
 
 
+def warn_rules(rules: Sequence[Rule]) -> list[Rule]:
+    return [r for r in rules if r.action == WARN]
+
+
 def apply_rules(df: DataFrame, rules: Sequence[Rule], metrics_name: str | None = None) -> DataFrame:
     """Keep rows passing every drop rule.
 
-    With ``metrics_name`` the input is observed first, so each run (a batch action or a
-    stream micro-batch) reports input rows and per-rule failures under that name, warn rules
-    included, without a second pass over the data.
+    With ``metrics_name`` each run (a batch action or a stream micro-batch) reports, without
+    a second pass over the data:
+
+    * under ``metrics_name``: input rows and the failures of every rule, before the filter;
+    * under ``<metrics_name>_kept``: kept rows and, for each warn rule, kept rows failing it.
     """
     if metrics_name:
         df = df.observe(metrics_name, *rule_metrics(rules))
-    if not drop_rules(rules):
-        return df
-    return df.filter(all_drop_rules_pass(rules))
+    kept = df.filter(all_drop_rules_pass(rules)) if drop_rules(rules) else df
+    if metrics_name:
+        kept = kept.observe(
+            f"{metrics_name}_kept",
+            F.count(F.lit(1)).alias("kept_rows"),
+            *[F.count_if(r.fails()).alias(r.name) for r in warn_rules(rules)],
+        )
+    return kept
 
 
 def rule_report(df: DataFrame, rules: Sequence[Rule], table: str) -> DataFrame:

@@ -29,6 +29,7 @@ class StreamRun:
     input_rows: int = 0
     rows_added: int = 0
     failures: dict[str, int] = field(default_factory=dict)
+    warnings: dict[str, int] = field(default_factory=dict)
 
 
 def _finish(query: StreamingQuery) -> None:
@@ -47,6 +48,7 @@ class SilverStream:
     silver_path: str
     checkpoint: str
     max_files_per_trigger: int | None = None
+    metrics_path: str | None = None
 
 
 def start_silver(spark: SparkSession, s: SilverStream) -> StreamingQuery:
@@ -60,9 +62,7 @@ def start_silver(spark: SparkSession, s: SilverStream) -> StreamingQuery:
     if s.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(s.max_files_per_trigger))
     source = reader.parquet(s.bronze_path)
-    silver = to_silver(source, s.table, metrics_name=f"rules_{s.table}").observe(
-        f"kept_{s.table}", F.count(F.lit(1)).alias("rows")
-    )
+    silver = to_silver(source, s.table, metrics_name=f"rules_{s.table}")
     return (
         silver.writeStream.format("parquet")
         .option("checkpointLocation", s.checkpoint)
@@ -74,26 +74,44 @@ def start_silver(spark: SparkSession, s: SilverStream) -> StreamingQuery:
 
 def _collect_run(s: SilverStream, query: StreamingQuery) -> StreamRun:
     run = StreamRun(s.table)
-    rules = [r.name for r in silver_spec(s.table).rules]
-    metrics, kept = f"rules_{s.table}", f"kept_{s.table}"
+    spec = silver_spec(s.table)
+    metrics, kept = f"rules_{s.table}", f"rules_{s.table}_kept"
     for progress in query.recentProgress:
         observed = progress.observedMetrics or {}
         if kept in observed:
-            run.rows_added += int(observed[kept]["rows"] or 0)
+            k = observed[kept]
+            run.rows_added += int(k["kept_rows"] or 0)
+            for r in spec.rules:
+                if r.action == "warn":
+                    run.warnings[r.name] = run.warnings.get(r.name, 0) + int(k[r.name] or 0)
         if metrics in observed:
             m = observed[metrics]
             run.input_rows += int(m["input_rows"] or 0)
-            for r in rules:
-                run.failures[r] = run.failures.get(r, 0) + int(m[r] or 0)
+            for r in spec.rules:
+                run.failures[r.name] = run.failures.get(r.name, 0) + int(m[r.name] or 0)
     return run
 
 
+def record_run(spark: SparkSession, run: StreamRun, path: str, run_id: str) -> None:
+    """Append one run's counts to the rule-count log at ``path`` (one row per rule)."""
+    rows = [(run_id, run.table, "input", "rows", run.input_rows), (run_id, run.table, "kept", "rows", run.rows_added)]
+    rows += [(run_id, run.table, "drop_or_warn", rule, n) for rule, n in run.failures.items()]
+    rows += [(run_id, run.table, "warn_kept", rule, n) for rule, n in run.warnings.items()]
+    schema = "run_id string, silver_table string, measure string, rule string, rows bigint"
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
+
+
 def refresh_silver_tables(spark: SparkSession, streams: Sequence[SilverStream]) -> dict[str, StreamRun]:
     """Run the silver streams side by side until each has caught up; counts per table."""
     queries = [(s, start_silver(spark, s)) for s in streams]
     for _, q in queries:
         _finish(q)
-    return {s.table: _collect_run(s, q) for s, q in queries}
+    runs = {}
+    for s, q in queries:
+        runs[s.table] = _collect_run(s, q)
+        if s.metrics_path:
+            record_run(spark, runs[s.table], s.metrics_path, str(q.runId))
+    return runs
 
 
 def refresh_silver(
