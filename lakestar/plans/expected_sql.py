@@ -1,4 +1,4 @@
-"""Reference SQL for warehouse queries, kept as ``sql/<query>.sql`` beside the plans.
+"""Expected results of warehouse queries as SQL, kept as ``sql/<query>.sql`` beside the plans.
 
 Each file states a query's result in plain SQL (DuckDB dialect) over the bronze tables,
 registered as views under their table names (``bronze_orders`` ...).  Tests run both sides
@@ -12,9 +12,9 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def load_reference_sql() -> dict[str, str]:
-    """Query name -> reference SQL text, for every ``.sql`` file in :data:`SQL_DIR`."""
+def load_expected_sql() -> dict[str, str]:
+    """Query name -> expected-result SQL text, for every ``.sql`` file in :data:`SQL_DIR`."""
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
 
 
-REFERENCE_SQL: dict[str, str] = load_reference_sql()
+EXPECTED_SQL: dict[str, str] = load_expected_sql()

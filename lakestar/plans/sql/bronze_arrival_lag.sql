@@ -1,4 +1,4 @@
--- Reference result of the bronze_arrival_lag query, in DuckDB SQL over the bronze tables.
+-- Expected result of the bronze_arrival_lag query, stated in DuckDB SQL over the bronze tables.
 SELECT feed, lag_months, COUNT(*) AS rows FROM (
     SELECT 'orders' AS feed, CAST((year(e) - year(l)) * -12 + (month(l) - month(e)) AS INTEGER) AS lag_months FROM (
         SELECT TRY_STRPTIME(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') AS e, CAST(landed_file.file_modification_time AT TIME ZONE 'UTC' AS TIMESTAMP) AS l FROM bronze_orders)

@@ -1,4 +1,4 @@
--- Reference result of the cast_failure_report query, in DuckDB SQL over the bronze tables.
+-- Expected result of the cast_failure_report query, stated in DuckDB SQL over the bronze tables.
 SELECT 'orders' AS silver_table, 'order_purchase_timestamp' AS column_name, 'timestamp' AS target_type, COUNT(order_purchase_timestamp) AS non_null_text, COUNT(*) FILTER (WHERE order_purchase_timestamp IS NOT NULL AND (TRY_STRPTIME(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S')) IS NULL) AS failed_casts FROM bronze_orders
 UNION ALL
 SELECT 'orders' AS silver_table, 'order_approved_at' AS column_name, 'timestamp' AS target_type, COUNT(order_approved_at) AS non_null_text, COUNT(*) FILTER (WHERE order_approved_at IS NOT NULL AND (TRY_STRPTIME(order_approved_at, '%Y-%m-%d %H:%M:%S')) IS NULL) AS failed_casts FROM bronze_orders

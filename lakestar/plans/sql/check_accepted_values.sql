@@ -1,4 +1,4 @@
--- Reference result of the check_accepted_values query, in DuckDB SQL over the bronze tables.
+-- Expected result of the check_accepted_values query, stated in DuckDB SQL over the bronze tables.
 WITH silver_customers AS (
     SELECT * FROM bronze_customers
     WHERE customer_id IS NOT NULL

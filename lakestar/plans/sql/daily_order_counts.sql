@@ -1,4 +1,4 @@
--- Reference result of the daily_order_counts query, in DuckDB SQL over the bronze tables.
+-- Expected result of the daily_order_counts query, stated in DuckDB SQL over the bronze tables.
 WITH typed_orders AS (
     SELECT order_id, customer_id, order_status,
         TRY_STRPTIME(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') AS order_purchase_timestamp,

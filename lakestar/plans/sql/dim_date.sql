@@ -1,4 +1,4 @@
--- Reference result of the dim_date query, in DuckDB SQL over the bronze tables.
+-- Expected result of the dim_date query, stated in DuckDB SQL over the bronze tables.
 SELECT CAST(d AS DATE) AS date_day, CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter,
     CAST(month(d) AS INTEGER) AS month, strftime(d, '%B') AS month_name, CAST(day(d) AS INTEGER) AS day_of_month,
     CAST(dayofweek(d) + 1 AS INTEGER) AS day_of_week, strftime(d, '%A') AS day_name,

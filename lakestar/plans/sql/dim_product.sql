@@ -1,4 +1,4 @@
--- Reference result of the dim_product query, in DuckDB SQL over the bronze tables.
+-- Expected result of the dim_product query, stated in DuckDB SQL over the bronze tables.
 WITH typed_products AS (
     SELECT product_id, product_category_name,
         CASE WHEN regexp_full_match(product_name_lenght, '[+-]?[0-9]+') THEN TRY_CAST(product_name_lenght AS INTEGER) END AS product_name_lenght,

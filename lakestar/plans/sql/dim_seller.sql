@@ -1,4 +1,4 @@
--- Reference result of the dim_seller query, in DuckDB SQL over the bronze tables.
+-- Expected result of the dim_seller query, stated in DuckDB SQL over the bronze tables.
 WITH silver_sellers AS (SELECT * FROM bronze_sellers),
 silver_geolocation AS (
     SELECT geolocation_zip_code_prefix,

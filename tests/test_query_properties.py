@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against their stated properties or brute force."""
+"""Queries without expected-result SQL, checked against their stated properties or brute force."""
 
 from __future__ import annotations
 
@@ -140,7 +140,7 @@ def test_relocations_and_city_at_purchase_match_brute_force(spark, tiny_folder):
     assert got == {k: (v, len(people[k])) for k, v in moves.items()}
 
     at_purchase = {r.order_id: r for r in jobs.orders_with_city_at_purchase(spark, tiny_folder).collect()}
-    for r in list(at_purchase.values())[:300]:
+    for r in at_purchase.values():
         t = r.order_purchase_timestamp
         match = [
             v for v in by_person.get(r.customer_unique_id, [])
