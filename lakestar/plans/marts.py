@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lakestar.functions.geo import haversine_km
 from lakestar.operators.dedup import top_n_per_key
-from lakestar.operators.joins import lookup
+from lakestar.operators.measures import DimensionJoin, aggregate_over, drill_across
 from lakestar.operators.sketches import approx_distinct, heavy_hitters
 from lakestar.plans.gold import Star
 
@@ -102,13 +102,18 @@ def top_sellers_by_month(star: Star, n: int = 10) -> DataFrame:
 
 def revenue_by_seller_state_month(star: Star) -> DataFrame:
     """Items, revenue and freight by purchase month and seller state."""
-    fact = _with_year_month(star.fct_order_items, star)
-    sellers = star.dim_seller.select(F.col("sk_seller").alias("__sk_seller"), "seller_state")
-    joined = fact.join(sellers, F.col("sk_seller") == F.col("__sk_seller"), "left")
-    return joined.groupBy("year", "month", "seller_state").agg(
-        F.count(F.lit(1)).alias("items"),
-        F.sum("price").alias("revenue"),
-        F.sum("freight_value").alias("freight"),
+    return aggregate_over(
+        star.fct_order_items,
+        [
+            DimensionJoin(star.dates(), "sk_date", "date_day", ("year", "month")),
+            DimensionJoin(star.dim_seller, "sk_seller", "sk_seller", ("seller_state",)),
+        ],
+        ["year", "month", "seller_state"],
+        {
+            "items": F.count(F.lit(1)),
+            "revenue": F.sum("price"),
+            "freight": F.sum("freight_value"),
+        },
     )
 
 
@@ -199,19 +204,7 @@ def drill_across_monthly(star: Star) -> DataFrame:
     reviews = _with_year_month(star.fct_order_reviews, star).groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("reviews"), F.avg("review_score").alias("avg_score")
     )
-    stacked = items.unionByName(payments, allowMissingColumns=True).unionByName(
-        reviews, allowMissingColumns=True
-    )
-    # Each summary holds one row per month, so every column has at most one non-NULL value
-    # per group and max() merely picks it (keeping each column's type).
-    return stacked.groupBy("year", "month").agg(
-        F.coalesce(F.max("items"), F.lit(0)).cast("bigint").alias("items"),
-        F.max("item_revenue").alias("item_revenue"),
-        F.coalesce(F.max("payments"), F.lit(0)).cast("bigint").alias("payments"),
-        F.max("payment_value").alias("payment_value"),
-        F.coalesce(F.max("reviews"), F.lit(0)).cast("bigint").alias("reviews"),
-        F.max("avg_score").alias("avg_score"),
-    )
+    return drill_across([items, payments, reviews], ["year", "month"], counts=["items", "payments", "reviews"])
 
 
 def customer_lifetime_value(star: Star) -> DataFrame:

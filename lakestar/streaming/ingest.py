@@ -33,7 +33,9 @@ from lakestar.sources.landing import (
     FILE_LISTING_SCHEMA,
     LANDED_FILE,
     feed_glob,
+    file_columns,
     list_landed_files,
+    read_described_files,
     read_feed_files,
     read_headers,
 )
@@ -153,18 +155,31 @@ class FeedIngest:
 
     # ------------------------------------------------------------------ discovery
 
+    @property
+    def is_csv(self) -> bool:
+        return self.file_format == "csv"
+
+    def _read_columns(self, files: DataFrame) -> list[tuple[str, tuple[str, ...]]]:
+        """(path, columns) of ``files`` in landing order: CSV headers, or file schemas."""
+        if self.is_csv:
+            listed = (
+                read_headers(files)
+                .join(files.select("path", "modificationTime"), "path")
+                .orderBy("modificationTime", "path")
+                .collect()
+            )
+            return [(r.path, tuple(r.header)) for r in listed]
+        paths = [r.path for r in files.orderBy("modificationTime", "path").select("path").collect()]
+        described = file_columns(self.spark, paths, self.file_format)
+        return [(p, described[p]) for p in paths]
+
     def discover(self) -> list[str]:
         """Read the headers of all landed files and grow the stored column list."""
         files = list_landed_files(self.spark, self.landing, self.prefix, self.file_format)
-        listed = (
-            read_headers(files)
-            .join(files.select("path", "modificationTime"), "path")
-            .orderBy("modificationTime", "path")
-            .collect()
-        )
-        self._headers = {r.path: tuple(r.header) for r in listed}
+        listed = self._read_columns(files)
+        self._headers = dict(listed)
         stored = self.stored_columns()
-        columns = fold_columns(stored, [list(r.header) for r in listed])
+        columns = fold_columns(stored, [list(h) for _, h in listed])
         if columns != stored:
             self._store_columns(columns)
         self._columns = columns
@@ -175,9 +190,8 @@ class FeedIngest:
     def _header_of(self, paths: list[str]) -> None:
         missing = [p for p in paths if p not in self._headers]
         if missing:
-            files = self.spark.createDataFrame([(p,) for p in missing], "path string")
-            for r in read_headers(files).collect():
-                self._headers[r.path] = tuple(r.header)
+            files = self.spark.createDataFrame([(p, None) for p in missing], "path string, modificationTime timestamp")
+            self._headers.update(dict(self._read_columns(files)))
             columns = fold_columns(self._columns, [list(self._headers[p]) for p in missing])
             if columns != self._columns:
                 self._store_columns(columns)
@@ -191,10 +205,13 @@ class FeedIngest:
         if not paths:
             return
         self._header_of(paths)
-        groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-        for p in paths:
-            groups[self._headers[p]].append(p)
-        rows = read_feed_files(self.spark, dict(groups), self._columns)
+        if self.is_csv:
+            groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
+            for p in paths:
+                groups[self._headers[p]].append(p)
+            rows = read_feed_files(self.spark, dict(groups), self._columns)
+        else:
+            rows = read_described_files(self.spark, paths, self.file_format, self._columns)
         rows.write.mode("overwrite").parquet(target)
         written = self.spark.read.parquet(target)
         per_file = written.groupBy(F.col(f"{LANDED_FILE}.file_name").alias("file_name")).agg(

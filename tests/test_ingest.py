@@ -78,3 +78,17 @@ def test_table_without_checkpoint_is_refused(spark, work):
     orphan = FeedIngest(spark, "notes_dataset", f"{work}/landing", f"{work}/bronze/notes_dataset", f"{work}/other_ckpt")
     with pytest.raises(IngestStateError):
         orphan.run()
+
+
+def test_json_feed_binds_by_name(spark, work):
+    os.makedirs(f"{work}/landing")
+    # Made-up records for the test.
+    write(f"{work}/landing", "notes_dataset_201701_000.json", '{"id": 1, "text": "a"}\n{"id": 2}\n', 1_483_228_800)
+    write(f"{work}/landing", "notes_dataset_201702_000.json", '{"text": "c", "id": 3, "extra": true}\n', 1_485_907_200)
+    ingest = FeedIngest(
+        spark, "notes_dataset", f"{work}/landing", f"{work}/bronze/json", f"{work}/ckpt/json", file_format="json"
+    )
+    run = ingest.run()
+    assert (run.files_read, run.rows_added) == (2, 3)
+    rows = Counter((r.id, r.text) for r in ingest.table().collect())
+    assert rows == Counter({("1", "a"): 1, ("2", None): 1, ("3", "c"): 1})
