@@ -14,7 +14,7 @@ as small aggregates and unioned, so the suite is a single Spark job.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ UNIQUE = "unique"
 NOT_NULL = "not_null"
 ACCEPTED_VALUES = "accepted_values"
 RELATIONSHIPS = "relationships"
-UNIQUE_COMBINATION = "unique_combination_of_columns"
+UNIQUE_COMBINATION = "unique_combination"
 
 
 def check_unique(df: DataFrame, column: str) -> DataFrame:
@@ -79,7 +79,6 @@ class DataTest:
     values: tuple = ()
     to: str | None = None
     field_name: str | None = None
-    extra: Mapping = field(default_factory=dict)
 
     @property
     def column_name(self) -> str:

@@ -42,6 +42,9 @@ from lakestar.sources.landing import (
 from lakestar.sources.tables import list_children, path_exists
 
 BATCH_COLUMN = "batch_id"
+# Files per micro-batch: bounds the file list a batch handles on the driver and the size of
+# each batch folder; a backlog is processed in as many batches as it needs.
+DEFAULT_MAX_FILES_PER_TRIGGER = 1000
 
 
 class IngestStateError(RuntimeError):
@@ -94,7 +97,7 @@ class FeedIngest:
         table: str,
         checkpoint: str,
         file_format: str = "csv",
-        max_files_per_trigger: int | None = None,
+        max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
     ):
         self.spark = spark
         self.prefix = prefix

@@ -39,7 +39,7 @@ def test_gold_suite_has_55_tests_and_agrees_with_single_checks(spark, small_fold
     assert suite[("fct_order_items", "not_null", "sk_customer")] == jobs.check_not_null(spark, small_folder).count()
     assert suite[("dim_customer", "accepted_values", "state")] == jobs.check_accepted_values(spark, small_folder).count()
     assert suite[("fct_order_items", "relationships", "sk_product")] == jobs.check_relationships(spark, small_folder).count()
-    assert suite[("fct_order_items", "unique_combination_of_columns", "order_id,order_item_id")] == (
+    assert suite[("fct_order_items", "unique_combination", "order_id,order_item_id")] == (
         jobs.check_unique_combination(spark, small_folder).count()
     )
     assert suite[("dim_date", "unique", "date_day")] == 0
