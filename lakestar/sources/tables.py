@@ -51,19 +51,31 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _candidates(self) -> list[int]:
+        """Version numbers present as folders, newest first (one listing call)."""
+        names = list_children(self.spark, self.root)
+        return sorted((int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit()), reverse=True)
+
+    def _committed(self, version: int) -> bool:
+        return path_exists(self.spark, f"{self.path(version)}/_SUCCESS")
+
+    def latest_version(self, at_most: int | None = None) -> int | None:
+        """The newest committed version (not above ``at_most``), checking newest first."""
+        for v in self._candidates():
+            if (at_most is None or v <= at_most) and self._committed(v):
+                return v
+        return None
+
     def versions(self) -> list[int]:
-        out = []
-        for name in list_children(self.spark, self.root):
-            if name.startswith("v=") and path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                out.append(int(name[2:]))
-        return sorted(out)
+        """All committed versions, oldest first."""
+        return sorted(v for v in self._candidates() if self._committed(v))
 
     def path(self, version: int) -> str:
         return f"{self.root}/v={version:06d}"
 
     def latest(self) -> DataFrame | None:
-        versions = self.versions()
-        return self.read(versions[-1]) if versions else None
+        v = self.latest_version()
+        return None if v is None else self.read(v)
 
     def read(self, version: int) -> DataFrame:
         return self.spark.read.parquet(self.path(version))
@@ -71,6 +83,6 @@ class VersionedTable:
     def commit(self, df: DataFrame, version: int | None = None) -> DataFrame:
         """Write ``df`` as ``version`` (default: the next one) and return it as read back."""
         if version is None:
-            versions = self.versions()
-            version = versions[-1] + 1 if versions else 1
+            latest = self.latest_version()
+            version = latest + 1 if latest is not None else 1
         return replace_table(df, self.path(version))

@@ -144,9 +144,8 @@ def upsert_latest(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in store.versions() if v <= batch_id]
-        current = store.read(earlier[-1]) if earlier else None
-        rows = batch if current is None else current.unionByName(batch)
+        previous = store.latest_version(at_most=batch_id)
+        rows = batch if previous is None else store.read(previous).unionByName(batch)
         store.commit(max_row_per_key(rows, key, list(order)), version=batch_id + 1)
 
     return (
@@ -202,9 +201,8 @@ def daily_order_counts_stream(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in store.versions() if v <= batch_id]
-        current = store.read(earlier[-1]) if earlier else None
-        rows = batch if current is None else current.unionByName(batch)
+        previous = store.latest_version(at_most=batch_id)
+        rows = batch if previous is None else store.read(previous).unionByName(batch)
         store.commit(rows.groupBy("purchase_date").agg(F.max("orders").alias("orders")), version=batch_id + 1)
 
     query = (
