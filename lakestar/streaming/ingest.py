@@ -177,8 +177,17 @@ class FeedIngest:
         return [(p, described[p]) for p in paths]
 
     def discover(self) -> list[str]:
-        """Read the headers of all landed files and grow the stored column list."""
+        """Read the headers of files not ingested yet and grow the stored column list.
+
+        Files already in the audit log are skipped, so the work per run follows the new files,
+        not the feed's whole history.
+        """
         files = list_landed_files(self.spark, self.landing, self.prefix, self.file_format)
+        if any(n.startswith(f"{BATCH_COLUMN}=") for n in list_children(self.spark, self.files_path)):
+            done = self.spark.read.parquet(self.files_path).select("file_name").distinct()
+            files = files.join(
+                done, F.element_at(F.split("path", "/"), -1) == F.col("file_name"), "left_anti"
+            )
         listed = self._read_columns(files)
         self._headers = dict(listed)
         stored = self.stored_columns()
