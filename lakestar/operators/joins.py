@@ -40,7 +40,9 @@ def lookup(
     those columns are read and shuffled.  Rows whose key is NULL can never match; in a
     sort-merge join they would all hash to one partition, so they carry a salt (their input
     partition number) as a second join key that no lookup row has.  Matching rows use salt 0
-    on both sides, which leaves the result unchanged.
+    on both sides, which leaves the result unchanged.  The salt reads no other column, so
+    column pruning below the join is unaffected; a partition number is stable when a task is
+    retried.
     """
     key_alias = f"__lk_{right_key}"
     salt_alias = f"__lk_salt_{right_key}"
