@@ -328,3 +328,59 @@ def product_pair_counts(star: Star, min_orders: int = 3) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("orders"))
         .filter(F.col("orders") >= min_orders)
     )
+
+
+# How each fact reaches its dimensions: dimension -> (fact column, dimension key).
+FACT_DIMENSIONS = {
+    "fct_order_items": {
+        "dim_customer": ("sk_customer", "sk_customer"),
+        "dim_product": ("sk_product", "sk_product"),
+        "dim_seller": ("sk_seller", "sk_seller"),
+        "dim_date": ("sk_date", "date_day"),
+    },
+    "fct_order_payments": {
+        "dim_customer": ("sk_customer", "sk_customer"),
+        "dim_date": ("sk_date", "date_day"),
+    },
+    "fct_order_reviews": {
+        "dim_customer": ("sk_customer", "sk_customer"),
+        "dim_date": ("sk_date", "date_day"),
+    },
+}
+# Measures of each fact: additive ones are summed, the others only averaged.
+ADDITIVE_MEASURES = {
+    "fct_order_items": ("price", "freight_value"),
+    "fct_order_payments": ("payment_value",),
+    "fct_order_reviews": (),
+}
+AVERAGED_MEASURES = {
+    "fct_order_items": (),
+    "fct_order_payments": ("payment_installments",),
+    "fct_order_reviews": ("review_score",),
+}
+
+
+def measures_by(star: Star, fact: str, attributes: list[str]) -> DataFrame:
+    """A fact's measures grouped by dimension attributes given as ``"dimension.attribute"``.
+
+    Output: the attributes, ``rows`` (fact rows), ``sum_<m>`` for additive measures and
+    ``avg_<m>`` for the others (instalment counts and scores are never summed).  Each
+    dimension is joined once, on its surrogate key, keeping fact rows with unknown keys under
+    NULL attributes.
+    """
+    wanted: dict[str, list[str]] = {}
+    for a in attributes:
+        dim, attr = a.split(".", 1)
+        if dim not in FACT_DIMENSIONS[fact]:
+            raise ValueError(f"{fact} has no dimension {dim}")
+        wanted.setdefault(dim, []).append(attr)
+    joins = []
+    for dim, attrs in wanted.items():
+        fact_key, dim_key = FACT_DIMENSIONS[fact][dim]
+        table = star.dates() if dim == "dim_date" else star.table(dim)
+        joins.append(DimensionJoin(table, fact_key, dim_key, tuple(attrs)))
+    aggs = {"rows": F.count(F.lit(1))}
+    aggs.update({f"sum_{m}": F.sum(m) for m in ADDITIVE_MEASURES[fact]})
+    aggs.update({f"avg_{m}": F.avg(m) for m in AVERAGED_MEASURES[fact]})
+    group = [a.split(".", 1)[1] for a in attributes]
+    return aggregate_over(star.table(fact), joins, group, aggs)

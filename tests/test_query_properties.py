@@ -188,3 +188,16 @@ def test_snapshot_runs_see_only_landed_rows(spark, tiny_folder):
         ).collect()
     }
     assert {r.customer_unique_id for r in hist.collect() if r.valid_from == first} == early_people
+
+
+def test_measures_by_attributes_equal_the_mart(spark, small_folder):
+    from lakestar.plans.gold import star_from_folder
+    from lakestar.plans.marts import measures_by
+
+    star = star_from_folder(spark, small_folder)
+    generic = measures_by(star, "fct_order_items", ["dim_date.year", "dim_date.month", "dim_seller.seller_state"])
+    got = {(r.year, r.month, r.seller_state): (r.rows, r.sum_price, r.sum_freight_value) for r in generic.collect()}
+    mart = jobs.revenue_by_seller_state_month(spark, small_folder).collect()
+    assert got == {(r.year, r.month, r.seller_state): (r.items, r.revenue, r.freight) for r in mart}
+    scores = measures_by(star, "fct_order_reviews", ["dim_customer.state"]).columns
+    assert scores == ["state", "rows", "avg_review_score"]
