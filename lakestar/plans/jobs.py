@@ -377,3 +377,15 @@ def orders_with_city_at_purchase(spark: SparkSession, folder: str) -> DataFrame:
 def city_name_normalization(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical city names for every landed city spelling of customers, sellers and points."""
     return cities.city_name_normalization(_star(spark, folder).silver)
+
+
+def seller_delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered orders, late share and mean delivery days by seller state."""
+    star = _star(spark, folder)
+    return operations.seller_delivery_performance(star.silver, star)
+
+
+def customer_state_moves_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves between states per month, from the monthly customer history."""
+    return history.state_moves_by_month(snapshot_replay_monthly(spark, folder))
+

@@ -238,3 +238,37 @@ def daily_order_counts(orders: DataFrame) -> DataFrame:
         .groupBy(F.to_date("order_purchase_timestamp").alias("purchase_date"))
         .agg(F.count_distinct("order_id").alias("orders"))
     )
+
+
+def seller_delivery_performance(silver: Silver, star: Star) -> DataFrame:
+    """Delivered orders, late share and mean delivery days by the seller's state.
+
+    An order counts once for every distinct seller state among its items' sellers; delivery
+    figures come from the order's current row (delivered, with purchase, delivery and
+    estimated times).
+    """
+    delivered = _delivered(current_orders(silver.orders)).filter(
+        F.col("order_estimated_delivery_date").isNotNull()
+    ).select(
+        F.col("order_id").alias("__order_id"),
+        "delivery_days",
+        (F.to_date("order_delivered_customer_date") > F.to_date("order_estimated_delivery_date")).alias("late"),
+    )
+    sellers = star.dim_seller.select(F.col("sk_seller").alias("__sk_seller"), "seller_state")
+    pairs = (
+        star.fct_order_items.filter(F.col("order_id").isNotNull())
+        .join(sellers, F.col("sk_seller") == F.col("__sk_seller"), "left")
+        .select("order_id", "seller_state")
+        .distinct()
+    )
+    joined = pairs.join(delivered, F.col("order_id") == F.col("__order_id"), "inner")
+    return (
+        joined.groupBy("seller_state")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count_if("late").alias("late_orders"),
+            F.avg("delivery_days").alias("avg_delivery_days"),
+        )
+        .withColumn("late_share", F.col("late_orders") / F.col("orders"))
+    )
+

@@ -44,3 +44,14 @@ def test_plan_has_no_forbidden_operator(spark, tiny_folder, name):
     found = [op for op in FORBIDDEN if op in plan]
     assert not found, f"{name}: {found}"
     assert not single_partition_exchanges_without_partial_aggregate(plan), name
+
+
+def test_scans_read_only_needed_columns(spark, tiny_folder):
+    plan = jobs.monthly_category_revenue(spark, tiny_folder)._jdf.queryExecution().executedPlan().toString()
+    item_scans = [line for line in plan.splitlines() if "bronze_order_items.parquet" in line]
+    assert item_scans
+    for line in item_scans:
+        schema = line.split("ReadSchema:", 1)[1]
+        assert "shipping_limit_date" not in schema and "landed_file" not in schema
+    geo_scans = [line for line in plan.splitlines() if "bronze_geolocation.parquet" in line]
+    assert not geo_scans

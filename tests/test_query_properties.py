@@ -201,3 +201,21 @@ def test_measures_by_attributes_equal_the_mart(spark, small_folder):
     assert got == {(r.year, r.month, r.seller_state): (r.items, r.revenue, r.freight) for r in mart}
     scores = measures_by(star, "fct_order_reviews", ["dim_customer.state"]).columns
     assert scores == ["state", "rows", "avg_review_score"]
+
+
+def test_state_moves_by_month_match_brute_force(spark, tiny_folder):
+    hist = jobs.snapshot_replay_monthly(spark, tiny_folder).collect()
+    by_person = defaultdict(list)
+    for r in hist:
+        by_person[r.customer_unique_id].append(r)
+    moves = Counter()
+    persons = defaultdict(set)
+    for p, vs in by_person.items():
+        vs.sort(key=lambda v: v.valid_from)
+        for a, b in zip(vs, vs[1:]):
+            if a.valid_to == b.valid_from and a.customer_state != b.customer_state:
+                key = (b.valid_from.year, b.valid_from.month)
+                moves[key] += 1
+                persons[key].add(p)
+    got = {(r.year, r.month): (r.moves, r.persons) for r in jobs.customer_state_moves_by_month(spark, tiny_folder).collect()}
+    assert got == {k: (v, len(persons[k])) for k, v in moves.items()}
