@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from lakestar.operators.dedup import max_row_per_key
 from lakestar.plans.operations import CURRENT_ORDER_PRECEDENCE
 from lakestar.plans.silver import silver_spec, to_silver
 from lakestar.sources.tables import VersionedTable
@@ -128,40 +127,46 @@ def refresh_silver(
     return refresh_silver_tables(spark, [s])[table]
 
 
-def upsert_latest(
-    source: DataFrame,
-    key: str,
-    order: Sequence[str],
-    store: VersionedTable,
-    checkpoint: str,
+def latest_per_key_stream(
+    source: DataFrame, key: str, order: Sequence[str], checkpoint: str, changes_path: str | None = None
 ) -> StreamingQuery:
-    """Merge a stream into a table keyed by ``key``, keeping each key's greatest row.
-
-    Version ``n + 1`` of the store holds the table after micro-batch ``n``: it is the merge
-    of the latest version at or below ``n`` with the batch's rows.  The merge
-    (:func:`max_row_per_key`) is idempotent and order-free, so a replayed batch rewrites the
-    same version with the same rows, and one batch or many give the same table.
+    """Keep, per ``key``, the greatest row of a stream under ``order`` (then all columns).
+
+    The current row of every key lives in the streaming aggregation's state store (RocksDB by
+    default), updated in place by key in each micro-batch and made durable by the
+    checkpoint, so a restart applies no batch twice.  Read the table with
+    :func:`read_latest_state`.  With ``changes_path`` the rows changed by each batch are also
+    written to ``<changes_path>/batch_id=<n>`` (rewritten whole on replay), a change feed for
+    downstream jobs.
     """
+    rest = [c for c in source.columns if c != key]
+    packed = F.struct(*[F.col(o).alias(f"__o{i}") for i, o in enumerate(order)], *[F.col(c) for c in rest])
+    current = source.groupBy(key).agg(F.max(packed).alias("__best"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = store.latest_version(at_most=batch_id)
-        rows = batch if previous is None else store.read(previous).unionByName(batch)
-        store.commit(max_row_per_key(rows, key, list(order)), version=batch_id + 1)
+    def record(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(key, *[F.col(f"__best.{c}").alias(c) for c in rest])
+        rows.write.mode("overwrite").parquet(f"{changes_path}/batch_id={batch_id}")
+
+    writer = current.writeStream.outputMode("update")
+    # Without a change feed the batches still run (the state must be updated) into a no-op sink.
+    writer = writer.foreachBatch(record) if changes_path else writer.format("noop")
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
-    return (
-        source.writeStream.foreachBatch(merge)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+
+def read_latest_state(spark: SparkSession, checkpoint: str, key: str, columns: Sequence[str]) -> DataFrame:
+    """The current table kept by :func:`latest_per_key_stream`: one row per key, ``columns``."""
+    state = spark.read.format("statestore").load(checkpoint)
+    buffer = state.schema["value"].dataType.fieldNames()[0]
+    best = F.col(f"value.{buffer}")
+    return state.select(*[F.col(f"key.{key}").alias(key) if c == key else best[c].alias(c) for c in columns])
 
 
 def current_orders_stream(
     spark: SparkSession,
     bronze_orders_path: str,
     bronze_schema: StructType,
-    store: VersionedTable,
     checkpoint: str,
+    changes_path: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the current-orders upsert over new bronze order files; return the current table."""
@@ -169,8 +174,8 @@ def current_orders_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     orders = to_silver(reader.parquet(bronze_orders_path), "orders")
-    _finish(upsert_latest(orders, "order_id", CURRENT_ORDER_PRECEDENCE, store, checkpoint))
-    return store.latest()
+    _finish(latest_per_key_stream(orders, "order_id", CURRENT_ORDER_PRECEDENCE, checkpoint, changes_path))
+    return read_latest_state(spark, checkpoint, "order_id", orders.columns)
 
 
 def daily_order_counts_stream(
