@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 
 from lakestar.plans.operations import CURRENT_ORDER_PRECEDENCE
 from lakestar.plans.silver import silver_spec, to_silver
-from lakestar.sources.tables import VersionedTable
 
 
 @dataclass
@@ -153,9 +152,27 @@ def latest_per_key_stream(
     return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
+def aggregation_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Key and value rows of the (single) streaming aggregation kept under ``checkpoint``.
+
+    The aggregation's operator is found in the checkpoint's state metadata, so streams with
+    other stateful operators before it (deduplication) read the right store.
+    """
+    operators = (
+        spark.read.format("state-metadata")
+        .load(checkpoint)
+        .filter(F.col("operatorName") == "stateStoreSave")
+        .select("operatorId")
+        .collect()
+    )
+    if len(operators) != 1:
+        raise ValueError(f"expected one aggregation in {checkpoint}, found {len(operators)}")
+    return spark.read.format("statestore").option("operatorId", operators[0].operatorId).load(checkpoint)
+
+
 def read_latest_state(spark: SparkSession, checkpoint: str, key: str, columns: Sequence[str]) -> DataFrame:
     """The current table kept by :func:`latest_per_key_stream`: one row per key, ``columns``."""
-    state = spark.read.format("statestore").load(checkpoint)
+    state = aggregation_state(spark, checkpoint)
     buffer = state.schema["value"].dataType.fieldNames()[0]
     best = F.col(f"value.{buffer}")
     return state.select(*[F.col(f"key.{key}").alias(key) if c == key else best[c].alias(c) for c in columns])
@@ -182,16 +199,15 @@ def daily_order_counts_stream(
     spark: SparkSession,
     bronze_orders_path: str,
     bronze_schema: StructType,
-    store: VersionedTable,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Maintain distinct orders per purchase day from the order stream; return the table.
 
-    Each (day, order) pair is kept once by streaming deduplication, counted per day by a
-    stateful aggregation in update mode, and changed days are merged into the table (counts
-    only grow, so the merge keeps the greater).  There is no watermark: a row arriving late
-    still updates its day.
+    Each (day, order) pair is kept once by streaming deduplication and counted per day by a
+    stateful aggregation; both states live in the state store and are updated by key in
+    each micro-batch.  There is no watermark: a row arriving late still updates its day.
+    The table is read from the aggregation's state.
     """
     reader = spark.readStream.schema(bronze_schema)
     if max_files_per_trigger:
@@ -204,18 +220,16 @@ def daily_order_counts_stream(
         .groupBy("purchase_date")
         .agg(F.count(F.lit(1)).alias("orders"))
     )
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = store.latest_version(at_most=batch_id)
-        rows = batch if previous is None else store.read(previous).unionByName(batch)
-        store.commit(rows.groupBy("purchase_date").agg(F.max("orders").alias("orders")), version=batch_id + 1)
-
     query = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(merge)
+        .format("noop")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     _finish(query)
-    return store.latest()
+    state = aggregation_state(spark, checkpoint)
+    buffer = state.schema["value"].dataType.fieldNames()[0]
+    return state.select(
+        F.col("key.purchase_date").alias("purchase_date"), F.col(f"value.{buffer}").cast("bigint").alias("orders")
+    )

@@ -10,7 +10,6 @@ from collections import Counter
 from lakestar.plans.operations import current_orders, daily_order_counts
 from lakestar.plans.silver import to_silver
 from lakestar.streaming.tables import current_orders_stream, daily_order_counts_stream, refresh_silver
-from lakestar.sources.tables import VersionedTable
 
 SCHEMA = (
     "order_id string, customer_id string, order_status string, order_purchase_timestamp string, "
@@ -72,10 +71,7 @@ def test_current_orders_stream_is_batch_split_and_rerun_invariant(spark):
 def test_daily_counts_stream_counts_each_order_once_per_day(spark):
     work = tempfile.mkdtemp(prefix="lakestar-stream-test-")
     bronze = land_orders(spark, f"{work}/bronze")
-    store = VersionedTable(spark, f"{work}/counts")
-    got = daily_order_counts_stream(
-        spark, f"{work}/bronze/part*", bronze.schema, store, f"{work}/ckpt", max_files_per_trigger=1
-    )
+    got = daily_order_counts_stream(spark, f"{work}/bronze/part*", bronze.schema, f"{work}/ckpt", max_files_per_trigger=1)
     assert rows(got) == rows(daily_order_counts(to_silver(bronze, "orders")))
     assert {r.purchase_date: r.orders for r in got.collect()}[dt.date(2017, 1, 5)] == 2
 
