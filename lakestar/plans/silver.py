@@ -128,7 +128,7 @@ _SPEC_CACHE: dict[tuple[int, str], SilverSpec] = {}
 
 def silver_spec(table: str) -> SilverSpec:
     """Spec of one silver table, built once per Spark context (rules hold session columns)."""
-    key = (id(SparkContext._active_spark_context), table)
+    key = (id(SparkContext.getOrCreate()), table)
     if key not in _SPEC_CACHE:
         _SPEC_CACHE[key] = _spec_builders()[table]()
     return _SPEC_CACHE[key]
