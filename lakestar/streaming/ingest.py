@@ -23,6 +23,7 @@ because a new checkpoint against an existing table would ingest every file again
 from __future__ import annotations
 
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -296,10 +297,14 @@ class FeedIngest:
 def run_together(ingests: list[FeedIngest]) -> list[IngestRun]:
     """Run several feeds' ingests at once and wait for all of them.
 
-    Each feed keeps its own stream and checkpoint; running them side by side lets their
-    micro-batches share the cluster instead of queueing one feed behind another.
+    Each feed keeps its own stream and checkpoint; discovery and the streams run side by side,
+    so their jobs share the cluster instead of queueing one feed behind another.
     """
-    queries = [i.start() for i in ingests]
+    if len(ingests) > 1:
+        with ThreadPoolExecutor(max_workers=len(ingests)) as pool:
+            queries = list(pool.map(lambda i: i.start(), ingests))
+    else:
+        queries = [i.start() for i in ingests]
     errors = []
     for q in queries:
         q.awaitTermination()
