@@ -9,13 +9,14 @@ newly landed rows, the orders whose fact rows can change are found from the new
   rows, or of a seller in new seller rows.
 
 Those orders' fact rows are recomputed from the full silver layer with refreshed dimensions;
-every other row is kept.  Only buckets holding an affected order are rewritten: their new
-content is staged first, then swapped in by dynamic partition overwrite, so the job never
-overwrites files it is reading.  Geolocation rows change no fact column and touch nothing.
+every other row is kept.  Only buckets holding an affected order are replaced: their new
+content is staged in a fresh folder first, then swapped in by dynamic partition overwrite,
+so the job never overwrites files it is reading and leaves every other bucket as it was.  Geolocation rows change no fact column and touch nothing.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +52,7 @@ def affected_orders(after: Silver, new: Silver) -> DataFrame:
 
 def write_bucketed_fact(fact: DataFrame, path: str, buckets: int) -> DataFrame:
     """Store ``fact`` partitioned by order bucket; returns the stored fact."""
-    fact.withColumn(BUCKET, order_bucket(buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    fact.withColumn(BUCKET, order_bucket(buckets)).write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
     return fact.sparkSession.read.parquet(path)
 
 
@@ -76,9 +77,11 @@ def merge_item_fact(
     rebuilt = build_fct_order_items(
         items, star.order_bridge, star.dim_product, star.dim_seller, star.dim_date, star.calendar_days
     ).withColumn(BUCKET, order_bucket(buckets))
-    kept.select(*rebuilt.columns).unionByName(rebuilt).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    staged = f"{staging.rstrip('/')}/{uuid.uuid4().hex}"
+    kept.select(*rebuilt.columns).unionByName(rebuilt).write.mode("errorifexists").partitionBy(BUCKET).parquet(staged)
+    # Swap the touched buckets in place; every other bucket of the fact is left untouched.
     (
-        spark.read.parquet(staging)
+        spark.read.parquet(staged)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)

@@ -1,13 +1,15 @@
-"""Parquet tables in folders: full replacement, versioned runs and folder listing.
+"""Parquet tables in folders: versioned full refreshes, write-once batches, folder listing.
 
-Parquet has no transactional replace or ``MERGE``.  Jobs therefore never overwrite a table
-they are reading: a full refresh writes the table's folder from a plan over other tables,
-and iterative jobs (history runs, upserts) write each result to a new version folder and
-read the previous version from its own folder.
+Parquet has no transactional replace or ``MERGE``.  Tables are therefore never overwritten:
+a full refresh or a history run writes a new version folder (readers take the newest complete
+one), and incremental batches are written once under their batch id, through a fresh attempt
+folder renamed into place.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -31,20 +33,47 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Fully replace the Parquet table at ``path`` with ``df`` and return the written table.
+def rename(spark: SparkSession, source: str, target: str) -> bool:
+    """Move ``source`` to ``target`` on their file system (atomic on HDFS and local disks)."""
+    src, fs = _hadoop_path(spark, source)
+    dst, _ = _hadoop_path(spark, target)
+    parent = dst.getParent()
+    if parent is not None and not fs.exists(parent):
+        fs.mkdirs(parent)
+    return bool(fs.rename(src, dst))
 
-    The replacement is not atomic for concurrent readers of ``path``.
-    """
-    df.write.mode("overwrite").parquet(path)
+
+def write_new_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table at ``path`` (which must not exist); return it read back."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def write_once(df: DataFrame, path: str, attempts: str) -> bool:
+    """Write ``df`` to ``path`` unless it already exists; returns whether it was written.
+
+    The rows go to a fresh folder below ``attempts`` first and are then renamed to ``path``,
+    so readers of ``path``'s parent never see a half-written folder and a retried attempt
+    never deletes anything: a failed attempt only leaves an unused folder behind.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        return False
+    attempt = f"{attempts.rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(attempt)
+    if path_exists(spark, path):
+        return False
+    if not rename(spark, attempt, path):
+        raise RuntimeError(f"could not move {attempt} to {path}")
+    return True
+
+
 class VersionedTable:
     """A table kept as a sequence of complete versions ``<root>/v=<n>``.
 
-    Each run reads the latest committed version and writes the next one, so a failed run
-    leaves the previous version intact and a rerun of version ``n`` overwrites only itself.
+    Each run reads the latest committed version and writes the next one as a new folder, so a
+    failed run leaves the previous version intact, readers always see complete versions, and
+    nothing is ever overwritten or deleted.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -80,9 +109,8 @@ class VersionedTable:
     def read(self, version: int) -> DataFrame:
         return self.spark.read.parquet(self.path(version))
 
-    def commit(self, df: DataFrame, version: int | None = None) -> DataFrame:
-        """Write ``df`` as ``version`` (default: the next one) and return it as read back."""
-        if version is None:
-            latest = self.latest_version()
-            version = latest + 1 if latest is not None else 1
-        return replace_table(df, self.path(version))
+    def commit(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next version and return it as read back."""
+        candidates = self._candidates()
+        version = candidates[0] + 1 if candidates else 1
+        return write_new_table(df, self.path(version))

@@ -11,8 +11,9 @@ Each run discovers the feed's files, folds their headers into the stored column
 runs a file stream with ``availableNow``: the backlog is processed and the stream stops.  A
 micro-batch receives only file paths; it reads those files grouped by header, binding each
 value to the column its own header names (so reordered headers never swap values), and
-writes the rows to ``<table>/batch_id=<n>``.  A batch already completed under its id is
-never rewritten, so a batch replayed after a restart adds nothing twice.  Columns a file lacks
+moves the rows into ``<table>/batch_id=<n>`` from a fresh attempt folder.  A batch already in
+the table is never rewritten, so a batch replayed after a restart adds nothing twice, and
+nothing is ever overwritten or deleted.  Columns a file lacks
 are NULL; a later file with a new column widens the stored list and the table without
 rewriting earlier batches.
 
@@ -22,6 +23,7 @@ because a new checkpoint against an existing table would ingest every file again
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -40,7 +42,7 @@ from lakestar.sources.landing import (
     read_feed_files,
     read_headers,
 )
-from lakestar.sources.tables import list_children, path_exists
+from lakestar.sources.tables import VersionedTable, list_children, path_exists, rename, write_once
 
 BATCH_COLUMN = "batch_id"
 # Files per micro-batch: bounds the file list a batch handles on the driver and the size of
@@ -125,23 +127,28 @@ class FeedIngest:
     def files_path(self) -> str:
         return f"{self.checkpoint}/files"
 
+    @property
+    def _column_versions(self) -> VersionedTable:
+        return VersionedTable(self.spark, self.columns_path)
+
     def stored_columns(self) -> list[str]:
-        if not path_exists(self.spark, f"{self.columns_path}/_SUCCESS"):
+        latest = self._column_versions.latest()
+        if latest is None:
             return []
-        rows = self.spark.read.parquet(self.columns_path).orderBy("position").collect()
-        return [r.column_name for r in rows]
+        return [r.column_name for r in latest.orderBy("position").collect()]
 
     def column_table(self) -> DataFrame:
         """The stored column list: position (1-based), column_name, data_type."""
-        return self.spark.read.parquet(self.columns_path).select(
+        return self._column_versions.latest().select(
             F.lit(self.prefix).alias("feed"), "position", "column_name", "data_type"
         )
 
     def _store_columns(self, columns: list[str]) -> None:
+        """Store a grown column list as a new version (earlier lists stay as they were)."""
         rows = [(i + 1, c, "string") for i, c in enumerate(columns)]
-        self.spark.createDataFrame(rows, "position int, column_name string, data_type string").coalesce(
-            1
-        ).write.mode("overwrite").parquet(self.columns_path)
+        self._column_versions.commit(
+            self.spark.createDataFrame(rows, "position int, column_name string, data_type string").coalesce(1)
+        )
 
     def _check_state(self) -> None:
         has_table = any(n.startswith(f"{BATCH_COLUMN}=") for n in list_children(self.spark, self.table_path))
@@ -212,7 +219,7 @@ class FeedIngest:
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         target = f"{self.table_path}/{BATCH_COLUMN}={batch_id}"
-        if path_exists(self.spark, f"{target}/_SUCCESS"):
+        if path_exists(self.spark, target):
             return
         paths = [r.path for r in batch.select("path").collect()]
         if not paths:
@@ -225,27 +232,29 @@ class FeedIngest:
             rows = read_feed_files(self.spark, dict(groups), self._columns)
         else:
             rows = read_described_files(self.spark, paths, self.file_format, self._columns)
-        rows.write.mode("overwrite").parquet(target)
-        written = self.spark.read.parquet(target)
-        per_file = written.groupBy(F.col(f"{LANDED_FILE}.file_name").alias("file_name")).agg(
-            F.count(F.lit(1)).alias("rows")
-        )
-        header_width = self.spark.createDataFrame(
-            [(p.rsplit("/", 1)[-1], len(self._headers[p])) for p in paths], "file_name string, columns int"
-        )
-        log = header_width.join(per_file, "file_name", "left").select(
-            F.lit(self.prefix).alias("feed"),
-            "file_name",
-            F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
-            "columns",
-            F.lit(batch_id).cast("bigint").alias(BATCH_COLUMN),
-        )
-        log.coalesce(1).write.mode("overwrite").parquet(f"{self.files_path}/{BATCH_COLUMN}={batch_id}")
-        logged = self.spark.read.parquet(f"{self.files_path}/{BATCH_COLUMN}={batch_id}").agg(
-            F.count(F.lit(1)).alias("files"), F.sum("rows").alias("rows")
-        ).collect()[0]
+        # Write the batch to a fresh attempt folder, log it, then move it into the table: the
+        # table never shows a half-written batch and a replayed batch adds nothing twice.
+        attempt = f"{self.table_path}/_attempts/{BATCH_COLUMN}={batch_id}-{uuid.uuid4().hex}"
+        rows.write.mode("errorifexists").parquet(attempt)
+        written = self.spark.read.parquet(attempt)
+        per_file = {
+            r.file_name: r.rows
+            for r in written.groupBy(F.col(f"{LANDED_FILE}.file_name").alias("file_name"))
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .collect()
+        }
+        entries = []
+        for p in paths:
+            name = p.rsplit("/", 1)[-1]
+            entries.append((self.prefix, name, int(per_file.get(name, 0)), len(self._headers[p]), batch_id))
+        log = self.spark.createDataFrame(
+            entries, "feed string, file_name string, rows bigint, columns int, batch_id bigint"
+        ).coalesce(1)
+        write_once(log, f"{self.files_path}/{BATCH_COLUMN}={batch_id}", f"{self.files_path}/_attempts")
+        if not path_exists(self.spark, target) and not rename(self.spark, attempt, target):
+            raise RuntimeError(f"could not move {attempt} to {target}")
         if self._run is not None:
-            self._run.batches.append(BatchStat(batch_id, int(logged.files), int(logged.rows or 0)))
+            self._run.batches.append(BatchStat(batch_id, len(paths), sum(e[2] for e in entries)))
 
     # ------------------------------------------------------------------ running
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from lakestar.plans.operations import CURRENT_ORDER_PRECEDENCE
 from lakestar.plans.silver import silver_spec, to_silver
+from lakestar.sources.tables import write_once
 
 
 @dataclass
@@ -135,8 +136,7 @@ def latest_per_key_stream(
     default), updated in place by key in each micro-batch and made durable by the
     checkpoint, so a restart applies no batch twice.  Read the table with
     :func:`read_latest_state`.  With ``changes_path`` the rows changed by each batch are also
-    written to ``<changes_path>/batch_id=<n>`` (rewritten whole on replay), a change feed for
-    downstream jobs.
+    written once to ``<changes_path>/batch_id=<n>``, a change feed for downstream jobs.
     """
     rest = [c for c in source.columns if c != key]
     packed = F.struct(*[F.col(o).alias(f"__o{i}") for i, o in enumerate(order)], *[F.col(c) for c in rest])
@@ -144,7 +144,9 @@ def latest_per_key_stream(
 
     def record(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(key, *[F.col(f"__best.{c}").alias(c) for c in rest])
-        rows.write.mode("overwrite").parquet(f"{changes_path}/batch_id={batch_id}")
+        if not write_once(rows, f"{changes_path}/batch_id={batch_id}", f"{changes_path}/_attempts"):
+            # Replayed batch: its changes are already recorded; still run it for the state.
+            rows.write.format("noop").mode("overwrite").save()
 
     writer = current.writeStream.outputMode("update")
     # Without a change feed the batches still run (the state must be updated) into a no-op sink.
