@@ -19,6 +19,7 @@ class Feed:
 
     @property
     def bronze_table(self) -> str:
+        """Name of the feed's bronze table (``bronze_<name>``)."""
         return f"bronze_{self.name}"
 
 

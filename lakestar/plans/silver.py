@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from lakestar.functions.casts import parse_as, parse_int
 from lakestar.operators.rules import WARN, Rule, apply_rules, rule_report
-from lakestar.plans.feeds import FEEDS
 from lakestar.session import ensure_utc
 from lakestar.sources.bronze import BronzeReader, bronze_reader
 
@@ -401,7 +400,3 @@ def seller_conflicting_rows(silver: Silver, kept: DataFrame) -> DataFrame:
     return conflicts.join(
         kept.select("seller_id", F.col("seller_city").alias("kept_city")), "seller_id", "left"
     ).select("seller_id", "variants", F.col("rows").cast("bigint").alias("rows"), "kept_city")
-
-
-def feed_columns(table: str) -> tuple[str, ...]:
-    return FEEDS[table].columns
