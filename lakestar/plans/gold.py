@@ -53,15 +53,22 @@ GOLD_TABLES = (
 # ---------------------------------------------------------------------------------------
 
 
+def exact_mean(c: str):
+    """Mean of a double column from an exact decimal sum over the count (order-independent)."""
+    return F.sum(F.col(c).cast("decimal(38,18)")).cast("double") / F.count(c)
+
+
 def build_int_geolocation(geolocation: DataFrame) -> DataFrame:
     """One row per zip prefix text: mean coordinates and the most frequent city and state.
 
     NULL coordinates are ignored by the means; ties of the mode go to the lowest value in
-    code-point order; a NULL zip prefix forms its own group.
+    code-point order; a NULL zip prefix forms its own group.  Means are summed exactly (as
+    decimals) and only then turned into doubles, so they do not depend on the order in which
+    tasks combine partial sums and a rebuild over unchanged input gives identical values.
     """
     return geolocation.groupBy(F.col("geolocation_zip_code_prefix").alias("zip_code_prefix")).agg(
-        F.avg("geolocation_lat").alias("lat"),
-        F.avg("geolocation_lng").alias("lng"),
+        exact_mean("geolocation_lat").alias("lat"),
+        exact_mean("geolocation_lng").alias("lng"),
         F.mode("geolocation_city", deterministic=True).alias("city"),
         F.mode("geolocation_state", deterministic=True).alias("state"),
     )

@@ -135,7 +135,8 @@ def weekend_weekday_revenue(star: Star) -> DataFrame:
     return fact.groupBy("year", "is_weekend").agg(
         F.count(F.lit(1)).alias("items"),
         F.sum("price").alias("revenue"),
-        F.avg(F.col("price").cast("double")).alias("avg_price"),
+        # Exact decimal sum over the count: the mean does not depend on summation order.
+        (F.sum("price").cast("double") / F.count("price")).alias("avg_price"),
     )
 
 

@@ -46,10 +46,9 @@ def _delivered(orders: DataFrame) -> DataFrame:
         & F.col("order_purchase_timestamp").isNotNull()
         & F.col("order_delivered_customer_date").isNotNull()
     ).withColumn(
-        "delivery_days",
-        (F.unix_micros("order_delivered_customer_date") - F.unix_micros("order_purchase_timestamp"))
-        / F.lit(SECONDS_PER_DAY * 1_000_000),
-    )
+        "delivery_micros",
+        F.unix_micros("order_delivered_customer_date") - F.unix_micros("order_purchase_timestamp"),
+    ).withColumn("delivery_days", F.col("delivery_micros") / F.lit(SECONDS_PER_DAY * 1_000_000))
 
 
 def delivery_time_by_state(silver: Silver, star: Star) -> DataFrame:
@@ -60,9 +59,10 @@ def delivery_time_by_state(silver: Silver, star: Star) -> DataFrame:
         [("customer_unique_id", "person")],
     )
     with_state = lookup(with_person, star.dim_customer, "person", "customer_unique_id", [("state", "state")])
+    # The mean is taken over whole microseconds (exact integer sums), then scaled to days.
     return with_state.groupBy("state").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.avg("delivery_days").alias("avg_days"),
+        (F.avg("delivery_micros") / F.lit(SECONDS_PER_DAY * 1_000_000)).alias("avg_days"),
         F.max("delivery_days").alias("max_days"),
     )
 
