@@ -11,7 +11,7 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestar.llm import bpe, language_id, simhash
+from lakestar.llm import bpe, language_id, licenses, personal_data, sharding, simhash
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,3 +51,53 @@ def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     groups = simhash.simhash_groups(_documents(spark, folder))
     digits = F.lower(F.lpad(F.hex("simhash"), 16, "0"))
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def scan_license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices of every text: counts, first and last place, labels, score.
+
+    ``score`` is the similarity of the best match, 0 without one.
+    """
+    found = licenses.scan_licenses(_documents(spark, folder).select("doc_id", "text")).drop("text")
+    matches = F.col("license_matches")
+    exact = F.filter(matches, lambda m: m["exact_phrase"])
+    labels = lambda some: F.array_join(F.array_sort(F.array_distinct(F.transform(some, lambda m: m["label"]))), ",")
+    starts = F.transform(exact, lambda m: m["first"].cast("long"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(exact).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(exact).alias("base_labels"),
+        labels(matches).alias("labels"),
+        F.coalesce(F.array_max(F.transform(matches, lambda m: m["similarity"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every text: counts by kind, digest of the pattern's spans, and all spans."""
+    found = personal_data.find_personal_data(_documents(spark, folder).select("doc_id", "text")).drop("text")
+    spans = F.col("personal_data")
+    by_pattern = F.filter(spans, lambda s: s["by_pattern"])
+    written = lambda some: F.array_join(F.transform(some, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter(by_pattern, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in personal_data.KINDS],
+        F.sha2(written(by_pattern), 256).alias("base_sha256"),
+        written(spans).alias("spans"),
+    )
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and slot of every document for eight shards, and its shard if there were nine."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _documents(spark, folder).select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"),
+    )
+    placed = sharding.assign_shards(docs, "doc_id", shards=8)
+    return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
