@@ -11,7 +11,7 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestar.llm import bpe, language_id, licenses, personal_data, sharding, simhash
+from lakestar.llm import bpe, hamming_search, language_id, licenses, mixing, personal_data, sharding, simhash, vector_copies
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,3 +101,27 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
     placed = sharding.assign_shards(docs, "doc_id", shards=8)
     return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of all sources by weights 5, 2, 1 takes."""
+    plan = mixing.mix_sources(_documents(spark, folder))
+    words = F.sum(F.when(F.col("copy").isNotNull(), F.col("size")).otherwise(0))
+    return plan.groupBy("doc_id").agg(
+        F.first("size").alias("size"),
+        F.first("source_size").alias("source_size"),
+        F.first("target").alias("target"),
+        words.alias("taken"),
+    )
+
+
+def group_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links at a cosine of 0.9 or more, and the groups they form, of all embeddings."""
+    return vector_copies.vector_groups(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def search_nearest_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest sign codes of all embeddings for each whose id is divisible by 50."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    codes = hamming_search.sign_codes(vectors, "vec_id", "embedding")
+    return hamming_search.nearest_codes(codes.where(F.col("key") % 50 == 0), codes, k=10)
