@@ -55,7 +55,7 @@ def nearest_codes(queries: DataFrame, codes: DataFrame, k: int = 10) -> DataFram
     classes = cut_lineage(ranked.groupBy("code").agg(F.sort_array(F.collect_list("key")).alias("keys")))
     total, held = classes.agg(F.count("*"), F.coalesce(F.sum(F.size("keys")), F.lit(0))).first()
     wanted = min(k, held)
-    count = max(1, ceil(BITS / max(log2(total), 1))) if total else 1
+    count = ceil(BITS / log2(max(total, 2)))
     widths = [BITS * (i + 1) // count - BITS * i // count for i in range(count)]
     index = cut_lineage(classes.select("code", F.posexplode(F.array(*_segments(F.col("code"), widths))).alias("segment", "value")))
 

@@ -16,7 +16,6 @@ from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lakestar.llm.batches import TextFunction, add_text_columns
 
@@ -342,9 +341,8 @@ def mask_personal_data(df: DataFrame, text: str = "text", table: str = LABELLED)
                         parts += [t[at:a], f"<{KINDS[k].upper()}>"]
                     at = max(at, b)
                 out.append(None if given is None else "".join([*parts, t[at:]]))
-            return {"masked_text": out}
+            return {text: out}
 
         return mask
 
-    masked = add_text_columns(df, text, "masked_text string", start)
-    return masked.withColumn(text, F.col("masked_text")).select(df.columns)
+    return add_text_columns(df, text, f"`{text}` string", start).select(df.columns)
