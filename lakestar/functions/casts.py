@@ -11,11 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain integer: optional sign, digits only ('4.5', '1e3', 'five' and ' 7' are rejected).
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 # A plain decimal with a dot separator ('58.90', '0', '-1.00'; not '1,50', 'abc' or '1e3').
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+# A number with a dot and an exponent if need be; not 'NaN', '1.5d', '0x1p3' or '12,5'.
+PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Leading calendar date, alone or followed by a space and anything (typically a time).
-LEADING_DATE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})( .*)?$"
+LEADING_DATE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})( .*)?\z"
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 DATE_FORMAT = "yyyy-MM-dd"
@@ -38,8 +40,10 @@ def parse_decimal(c: Column | str, precision: int = 12, scale: int = 2) -> Colum
 
 
 def parse_double(c: Column | str) -> Column:
-    """Nearest double to numeric text, else NULL."""
-    return _col(c).try_cast("double")
+    """Nearest double to numeric text, else NULL (also NULL beyond the range of a double)."""
+    c = _col(c)
+    value = c.try_cast("double")
+    return F.when(c.rlike(PLAIN_NUMBER) & (F.abs(value) < float("inf")), value)
 
 
 def parse_timestamp(c: Column | str, fmt: str = TIMESTAMP_FORMAT) -> Column:

@@ -17,15 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on rows of a lookup that may be broadcast on the strength of its parameters.
-MAX_BOUNDED_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` when its proven row bound is small enough, else leave it as is."""
-    return F.broadcast(df) if max_rows <= MAX_BOUNDED_BROADCAST_ROWS else df
-
-
 def lookup(
     df: DataFrame,
     table: DataFrame,
@@ -38,11 +29,10 @@ def lookup(
 
     The lookup side is projected to the key and requested columns before the join, so only
     those columns are read and shuffled.  Rows whose key is NULL can never match; in a
-    sort-merge join they would all hash to one partition, so they carry a salt (their input
-    partition number) as a second join key that no lookup row has.  Matching rows use salt 0
-    on both sides, which leaves the result unchanged.  The salt reads no other column, so
-    column pruning below the join is unaffected; a partition number is stable when a task is
-    retried.
+    sort-merge join they would all hash to one partition, so they carry a salt (a hash of the
+    first two other columns) as a second join key that no lookup row has.  Matching rows use
+    salt 0 on both sides, which leaves the result unchanged.  The salt is deterministic, so
+    filters on ``df`` still reach its scan.
     """
     key_alias = f"__lk_{right_key}"
     salt_alias = f"__lk_salt_{right_key}"
@@ -53,6 +43,8 @@ def lookup(
         *[F.col(src).alias(dst) for src, dst in columns],
     )
     lk = F.col(left_key) if isinstance(left_key, str) else left_key
-    salted = df.withColumn("__lk_salt", F.when(lk.isNull(), F.spark_partition_id() + 1).otherwise(F.lit(0)))
+    others = [c for c in df.columns if c != left_key][:2]
+    spread = F.pmod(F.xxhash64(*others), F.lit(100_000)).cast("int") + 1 if others else F.lit(1)
+    salted = df.withColumn("__lk_salt", F.when(lk.isNull(), spread).otherwise(F.lit(0)))
     cond = (lk == F.col(key_alias)) & (F.col("__lk_salt") == F.col(salt_alias))
     return salted.join(right, cond, how).drop(key_alias, salt_alias, "__lk_salt")

@@ -5,8 +5,8 @@ job maps every landed (state, city) spelling to a canonical name:
 
 1. ``city_key``: lower case, accents removed, punctuation turned into spaces, runs of spaces
    collapsed and trimmed (all native string functions);
-2. within a state, keys one edit apart (and at least five letters long) are merged into the
-   most frequent of them.  Candidate pairs are found by the deletion-neighbourhood method:
+2. within a state, keys of two letters or more that are one edit apart are merged into the most
+   frequent of them, and so on from there until a key has no more frequent neighbour.  Candidate pairs are found by the deletion-neighbourhood method:
    every key emits itself and each one-letter deletion, and keys sharing an emitted string in
    the same state are candidates, confirmed with ``levenshtein <= 1``.  Each key only meets
    keys that share one of its deletions, never all keys of its state;
@@ -20,17 +20,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakestar.plans.silver import Silver
+from lakestar.session import cut_lineage
 
 # Accented letters (lower case) and the plain letters they normalise to, position by position.
 ACCENTED = "áàâãäåéèêëíìîïóòôõöúùûüçñý"
 PLAIN = "aaaaaaeeeeiiiiooooouuuucny"
-MIN_TYPO_LENGTH = 5
 
 
 def city_key(c: Column) -> Column:
     """Comparable form of a city name: lower case, no accents, single spaces, trimmed."""
     lowered = F.translate(F.lower(c), ACCENTED, PLAIN)
-    spaced = F.regexp_replace(lowered, r"[^a-z0-9]+", " ")
+    spaced = F.regexp_replace(lowered, r"[^\p{L}\p{N}]+", " ")
     return F.trim(F.regexp_replace(spaced, r"\s+", " "))
 
 
@@ -47,12 +47,11 @@ def city_rows(silver: Silver) -> DataFrame:
 
 def _merge_typos(keys: DataFrame) -> DataFrame:
     """Map each (state_key, city_key) to the most frequent key within one edit of it."""
-    length = F.length("city_key")
     # The key itself and every string obtained by deleting one of its letters.
     one_deletions = F.expr(
         "transform(sequence(1, length(city_key)), i -> concat(substring(city_key, 1, i - 1), substring(city_key, i + 1)))"
     )
-    variants = keys.filter(length >= MIN_TYPO_LENGTH).select(
+    variants = keys.filter(F.length("city_key") > 1).select(
         "state_key",
         "city_key",
         "n",
@@ -74,7 +73,22 @@ def _merge_typos(keys: DataFrame) -> DataFrame:
         .groupBy("state_key", "key_a")
         .agg(F.min(F.struct((-F.col("n_b")).alias("neg"), F.col("key_b").alias("key"))).alias("b"))
     )
-    return best.select("state_key", F.col("key_a").alias("city_key"), F.col("b.key").alias("merged_key"))
+    return _follow(best.select("state_key", F.col("key_a").alias("city_key"), F.col("b.key").alias("merged_key")))
+
+
+def _follow(merged: DataFrame) -> DataFrame:
+    """Replace each merged key by the one it is merged into itself, until none is.
+
+    A merge leads to a more frequent key, or to a lower text among equals, so there are no
+    circles; every round doubles the steps taken.
+    """
+    while True:
+        merged = cut_lineage(merged)
+        onward = merged.select("state_key", F.col("city_key").alias("merged_key"), F.col("merged_key").alias("_next"))
+        stepped = merged.join(onward, ["state_key", "merged_key"])
+        if stepped.where(F.col("_next") != F.col("merged_key")).isEmpty():
+            return merged
+        merged = stepped.select("state_key", "city_key", F.col("_next").alias("merged_key"))
 
 
 def city_name_normalization(silver: Silver) -> DataFrame:

@@ -28,8 +28,8 @@ from lakestar.functions.casts import parse_leading_date
 from lakestar.functions.dates import calendar_attributes
 from lakestar.functions.keys import surrogate_key
 from lakestar.operators.dedup import first_per_key
-from lakestar.operators.joins import bounded_broadcast, lookup
-from lakestar.operators.spine import date_spine, day_count
+from lakestar.operators.joins import lookup
+from lakestar.operators.spine import date_spine
 from lakestar.plans.silver import Silver, silver_from_folder
 
 # Calendar bounds: every day of 2016 through 2019 (end exclusive), 1,461 days.
@@ -54,8 +54,13 @@ GOLD_TABLES = (
 
 
 def exact_mean(c: str):
-    """Mean of a double column from an exact decimal sum over the count (order-independent)."""
-    return F.sum(F.col(c).cast("decimal(38,18)")).cast("double") / F.count(c)
+    """Mean of a double column that does not depend on the order in which tasks add up.
+
+    The sum is a decimal one; if a value or the sum is too large for it, the plain mean is used.
+    """
+    exact = F.col(c).try_cast("decimal(38,18)")
+    total = F.when(F.count(exact) == F.count(c), F.try_sum(exact)).cast("double")
+    return F.coalesce(total / F.nullif(F.count(c), F.lit(0)), F.avg(c))
 
 
 def build_int_geolocation(geolocation: DataFrame) -> DataFrame:
@@ -197,9 +202,9 @@ def build_order_bridge(orders: DataFrame, customers: DataFrame, dim_customer: Da
     ).select("order_id", "order_status", "order_purchase_timestamp", "sk_customer")
 
 
-def _date_key(df: DataFrame, day_expr, dim_date: DataFrame, rows_bound: int) -> DataFrame:
+def _date_key(df: DataFrame, day_expr, dim_date: DataFrame) -> DataFrame:
     """Adds ``sk_date``: the calendar day matching ``day_expr``, NULL outside the calendar."""
-    cal = bounded_broadcast(dim_date.select(F.col("date_day").alias("sk_date")), rows_bound)
+    cal = F.broadcast(dim_date.select(F.col("date_day").alias("sk_date")))
     return df.join(cal, day_expr == F.col("sk_date"), "left")
 
 
@@ -209,7 +214,6 @@ def build_fct_order_items(
     dim_product: DataFrame,
     dim_seller: DataFrame,
     dim_date: DataFrame,
-    calendar_days: int,
 ) -> DataFrame:
     """Item fact: one row per item and match of its order, product and seller lookups."""
     fact = lookup(
@@ -221,7 +225,7 @@ def build_fct_order_items(
     )
     fact = lookup(fact, dim_product, "product_id", "product_id", [("sk_product", "sk_product")])
     fact = lookup(fact, dim_seller, "seller_id", "seller_id", [("sk_seller", "sk_seller")])
-    fact = _date_key(fact, F.to_date("purchased_at"), dim_date, calendar_days)
+    fact = _date_key(fact, F.to_date("purchased_at"), dim_date)
     return fact.select(
         "order_id",
         "order_item_id",
@@ -236,7 +240,7 @@ def build_fct_order_items(
 
 
 def build_fct_order_payments(
-    payments: DataFrame, bridge: DataFrame, dim_date: DataFrame, calendar_days: int
+    payments: DataFrame, bridge: DataFrame, dim_date: DataFrame
 ) -> DataFrame:
     """Payment fact dated by the order's purchase day."""
     fact = lookup(
@@ -246,7 +250,7 @@ def build_fct_order_payments(
         "order_id",
         [("order_purchase_timestamp", "purchased_at"), ("sk_customer", "sk_customer")],
     )
-    fact = _date_key(fact, F.to_date("purchased_at"), dim_date, calendar_days)
+    fact = _date_key(fact, F.to_date("purchased_at"), dim_date)
     return fact.select(
         "order_id",
         "payment_sequential",
@@ -259,7 +263,7 @@ def build_fct_order_payments(
 
 
 def build_fct_order_reviews(
-    reviews: DataFrame, bridge: DataFrame, dim_date: DataFrame, calendar_days: int
+    reviews: DataFrame, bridge: DataFrame, dim_date: DataFrame
 ) -> DataFrame:
     """Review fact dated by the review's own creation date (also kept as text)."""
     fact = lookup(
@@ -271,7 +275,7 @@ def build_fct_order_reviews(
         "order_id",
         [("sk_customer", "sk_customer")],
     )
-    fact = _date_key(fact, parse_leading_date("review_creation_date"), dim_date, calendar_days)
+    fact = _date_key(fact, parse_leading_date("review_creation_date"), dim_date)
     return fact.select(
         "review_id",
         "order_id",
@@ -305,7 +309,6 @@ class Star:
         self.silver = silver
         self.calendar_start = calendar_start
         self.calendar_end = calendar_end
-        self.calendar_days = day_count(calendar_start, calendar_end)
         self._spark = spark
         self._cache: dict[str, DataFrame] = {}
         self._overrides: dict[str, DataFrame] = {}
@@ -375,7 +378,6 @@ class Star:
                 self.dim_product,
                 self.dim_seller,
                 self.dim_date,
-                self.calendar_days,
             ),
         )
 
@@ -384,7 +386,7 @@ class Star:
         return self._get(
             "fct_order_payments",
             lambda: build_fct_order_payments(
-                self.silver.order_payments, self.order_bridge, self.dim_date, self.calendar_days
+                self.silver.order_payments, self.order_bridge, self.dim_date
             ),
         )
 
@@ -393,13 +395,13 @@ class Star:
         return self._get(
             "fct_order_reviews",
             lambda: build_fct_order_reviews(
-                self.silver.order_reviews, self.order_bridge, self.dim_date, self.calendar_days
+                self.silver.order_reviews, self.order_bridge, self.dim_date
             ),
         )
 
     def dates(self) -> DataFrame:
         """The calendar, broadcast: its size is fixed by its bounds."""
-        return bounded_broadcast(self.dim_date, self.calendar_days)
+        return F.broadcast(self.dim_date)
 
 
 def star_from_folder(spark: SparkSession, bronze_folder: str) -> Star:

@@ -75,7 +75,7 @@ def merge_item_fact(
         "left_semi",
     )
     rebuilt = build_fct_order_items(
-        items, star.order_bridge, star.dim_product, star.dim_seller, star.dim_date, star.calendar_days
+        items, star.order_bridge, star.dim_product, star.dim_seller, star.dim_date
     ).withColumn(BUCKET, order_bucket(buckets))
     staged = f"{staging.rstrip('/')}/{uuid.uuid4().hex}"
     kept.select(*rebuilt.columns).unionByName(rebuilt).write.mode("errorifexists").partitionBy(BUCKET).parquet(staged)

@@ -14,33 +14,54 @@ from lakestar.plans import cities, history, marts, operations, quality, silver
 from lakestar.plans.gold import Star, star_from_folder, surviving_seller_rows
 from lakestar.plans.rebuild import rebuild_gold, table_sizes
 from lakestar.session import new_work_dir
+from lakestar.sources.bronze import bronze_files, read_bronze
+from lakestar.sources.tables import VersionedTable
+from lakestar.streaming.tables import SilverStream, read_silver, refresh_silver_tables
 
 
 def _star(spark: SparkSession, folder: str) -> Star:
     return star_from_folder(spark, folder)
 
 
+def _stored_silver(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Stream the bronze rows of ``table`` into a silver table, record its rule counts, read it."""
+    schema = read_bronze(spark, folder, table).schema
+    work = new_work_dir(spark, "silver")
+    source, name = bronze_files(spark, folder, table)
+    stream = SilverStream(
+        table, source, schema, f"{work}/{table}", f"{work}/checkpoints/{table}",
+        metrics_path=f"{work}/rule_counts", file_glob=name,
+    )
+    refresh_silver_tables(spark, [stream])
+    return read_silver(spark, table, schema, stream.silver_path)
+
+
+def _stored_gold(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Write a gold table as a whole and return the stored copy."""
+    return VersionedTable(spark, f"{new_work_dir(spark, 'gold')}/{table}").commit(_star(spark, folder).table(table))
+
+
 # --------------------------------------------------------------------------- silver tables
 
 
 def silver_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Customer rows with an id and a zip prefix in 0..99999; text unchanged."""
-    return _star(spark, folder).silver.customers
+    return _stored_silver(spark, folder, "customers")
 
 
 def silver_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders with typed lifecycle times, an order and customer id and a known status."""
-    return _star(spark, folder).silver.orders
+    return _stored_silver(spark, folder, "orders")
 
 
 def silver_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """Items with typed ids and money and a strictly positive price."""
-    return _star(spark, folder).silver.order_items
+    return _stored_silver(spark, folder, "order_items")
 
 
 def silver_products(spark: SparkSession, folder: str) -> DataFrame:
     """Products with typed sizes, an id and no non-positive size."""
-    return _star(spark, folder).silver.products
+    return _stored_silver(spark, folder, "products")
 
 
 def silver_geolocation(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +133,7 @@ def seller_conflicting_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def int_geolocation(spark: SparkSession, folder: str) -> DataFrame:
     """One row per zip prefix: mean coordinates, most frequent city and state."""
-    return _star(spark, folder).int_geolocation
+    return _stored_gold(spark, folder, "int_geolocation")
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,32 +143,32 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
     """Products with English category and hashed key."""
-    return _star(spark, folder).dim_product
+    return _stored_gold(spark, folder, "dim_product")
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Type-1 person dimension with coordinates."""
-    return _star(spark, folder).dim_customer
+    return _stored_gold(spark, folder, "dim_customer")
 
 
 def dim_seller(spark: SparkSession, folder: str) -> DataFrame:
     """Seller dimension: one fixed survivor per seller, with coordinates."""
-    return _star(spark, folder).dim_seller
+    return _stored_gold(spark, folder, "dim_seller")
 
 
 def fct_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """Item fact with customer, product, seller and purchase-date keys."""
-    return _star(spark, folder).fct_order_items
+    return _stored_gold(spark, folder, "fct_order_items")
 
 
 def fct_order_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Payment fact with customer and purchase-date keys."""
-    return _star(spark, folder).fct_order_payments
+    return _stored_gold(spark, folder, "fct_order_payments")
 
 
 def fct_order_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Review fact dated by the review's own date."""
-    return _star(spark, folder).fct_order_reviews
+    return _stored_gold(spark, folder, "fct_order_reviews")
 
 
 def gold_rebuild(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,3 +56,11 @@ def read_bronze(spark: SparkSession, folder: str, feed: str) -> DataFrame:
 def bronze_reader(spark: SparkSession, folder: str) -> BronzeReader:
     """A function returning each feed's bronze table from ``folder``."""
     return lambda feed: read_bronze(spark, folder, feed)
+
+
+def bronze_files(spark: SparkSession, folder: str, feed: str) -> tuple[str, str | None]:
+    """The folder that a file stream over a bronze table reads, and the table's name if it is one file."""
+    path = bronze_path(folder, feed)
+    if _file_identity(spark, path) is None:
+        return path, None
+    return folder, path.rsplit("/", 1)[-1]

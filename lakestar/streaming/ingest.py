@@ -31,6 +31,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from lakestar.sources.landing import (
     FILE_LISTING_SCHEMA,
@@ -45,9 +46,14 @@ from lakestar.sources.landing import (
 from lakestar.sources.tables import VersionedTable, list_children, path_exists, rename, write_once
 
 BATCH_COLUMN = "batch_id"
+LANDED_FILE_TYPE = StructType(
+    [StructField("file_name", StringType()), StructField("file_modification_time", TimestampType())]
+)
 # Files per micro-batch: bounds the file list a batch handles on the driver and the size of
 # each batch folder; a backlog is processed in as many batches as it needs.
 DEFAULT_MAX_FILES_PER_TRIGGER = 1000
+# A file stream skips unseen files this much older than the newest one; files land late, so none is.
+ANY_FILE_AGE = "36500d"
 
 
 class IngestStateError(RuntimeError):
@@ -153,12 +159,14 @@ class FeedIngest:
     def _check_state(self) -> None:
         has_table = any(n.startswith(f"{BATCH_COLUMN}=") for n in list_children(self.spark, self.table_path))
         has_checkpoint = path_exists(self.spark, f"{self.stream_checkpoint}/offsets")
+        # A run that failed in its first batch leaves offsets but no commit, and may start again.
+        committed = any(n.isdigit() for n in list_children(self.spark, f"{self.stream_checkpoint}/commits"))
         if has_table and not has_checkpoint:
             raise IngestStateError(
                 f"bronze table {self.table_path} exists but its checkpoint {self.stream_checkpoint} "
                 "does not; restore the checkpoint or ingest into a new table"
             )
-        if has_checkpoint and not has_table:
+        if committed and not has_table:
             raise IngestStateError(
                 f"checkpoint {self.stream_checkpoint} exists but bronze table {self.table_path} "
                 "does not; restore the table or start with a new checkpoint"
@@ -267,6 +275,7 @@ class FeedIngest:
             self.spark.readStream.format("binaryFile")
             .schema(FILE_LISTING_SCHEMA)
             .option("pathGlobFilter", feed_glob(self.prefix, self.file_format))
+            .option("maxFileAge", ANY_FILE_AGE)
         )
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
@@ -288,13 +297,13 @@ class FeedIngest:
 
     def table(self) -> DataFrame:
         """The bronze table: stored columns in order, then ``landed_file``."""
-        columns = self.stored_columns()
-        df = self.spark.read.option("mergeSchema", "true").parquet(self.table_path)
-        present = set(df.columns)
-        return df.select(
-            *[F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in columns],
-            LANDED_FILE,
-        )
+        schema = self.schema()
+        return self.spark.read.schema(schema).parquet(self.table_path).select(schema.names)
+
+    def schema(self) -> StructType:
+        """The stored columns as text, then ``landed_file``; older files lack some of them."""
+        fields = [StructField(c, StringType()) for c in self.stored_columns()]
+        return StructType([*fields, StructField(LANDED_FILE, LANDED_FILE_TYPE)])
 
     def file_log(self) -> DataFrame:
         """One row per ingested file: feed, file_name, rows, columns, batch_id."""

@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 from lakestar.plans.operations import CURRENT_ORDER_PRECEDENCE
 from lakestar.plans.silver import silver_spec, to_silver
 from lakestar.sources.tables import write_once
+from lakestar.streaming.ingest import ANY_FILE_AGE
+
+PROGRESS_KEPT = "spark.sql.streaming.numRecentProgressUpdates"
 
 
 @dataclass
@@ -48,6 +51,8 @@ class SilverStream:
     checkpoint: str
     max_files_per_trigger: int | None = None
     metrics_path: str | None = None
+    #: Name pattern of the bronze files where ``bronze_path`` holds other tables' files too.
+    file_glob: str | None = None
 
 
 def start_silver(spark: SparkSession, s: SilverStream) -> StreamingQuery:
@@ -57,10 +62,13 @@ def start_silver(spark: SparkSession, s: SilverStream) -> StreamingQuery:
     failures are observed before the filter and kept rows after it; both arrive with each
     micro-batch's progress report, so counting costs no extra pass.
     """
-    reader = spark.readStream.schema(s.bronze_schema)
+    reader = spark.readStream.schema(s.bronze_schema).option("maxFileAge", ANY_FILE_AGE)
+    if s.file_glob:
+        reader = reader.option("pathGlobFilter", s.file_glob)
     if s.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(s.max_files_per_trigger))
-    source = reader.parquet(s.bronze_path)
+    # The folders that bronze batches lie in would add a column of their own.
+    source = reader.parquet(s.bronze_path).select(s.bronze_schema.names)
     silver = to_silver(source, s.table, metrics_name=f"rules_{s.table}")
     return (
         silver.writeStream.format("parquet")
@@ -102,7 +110,11 @@ def record_run(spark: SparkSession, run: StreamRun, path: str, run_id: str) -> N
 
 def refresh_silver_tables(spark: SparkSession, streams: Sequence[SilverStream]) -> dict[str, StreamRun]:
     """Run the silver streams side by side until each has caught up; counts per table."""
+    # Counts are added up from the progress of all batches of the run, not of the last hundred.
+    kept = spark.conf.get(PROGRESS_KEPT)
+    spark.conf.set(PROGRESS_KEPT, "1000000")
     queries = [(s, start_silver(spark, s)) for s in streams]
+    spark.conf.set(PROGRESS_KEPT, kept)
     for _, q in queries:
         _finish(q)
     runs = {}
@@ -113,6 +125,12 @@ def refresh_silver_tables(spark: SparkSession, streams: Sequence[SilverStream])
     return runs
 
 
+def read_silver(spark: SparkSession, table: str, bronze_schema: StructType, silver_path: str) -> DataFrame:
+    """A stored silver table with all columns that its bronze table has now; older files lack some."""
+    schema = to_silver(spark.createDataFrame([], bronze_schema), table).schema
+    return spark.read.schema(schema).parquet(silver_path)
+
+
 def refresh_silver(
     spark: SparkSession,
     table: str,
@@ -189,7 +207,7 @@ def current_orders_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the current-orders upsert over new bronze order files; return the current table."""
-    reader = spark.readStream.schema(bronze_schema)
+    reader = spark.readStream.schema(bronze_schema).option("maxFileAge", ANY_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     orders = to_silver(reader.parquet(bronze_orders_path), "orders")
@@ -211,7 +229,7 @@ def daily_order_counts_stream(
     each micro-batch.  There is no watermark: a row arriving late still updates its day.
     The table is read from the aggregation's state.
     """
-    reader = spark.readStream.schema(bronze_schema)
+    reader = spark.readStream.schema(bronze_schema).option("maxFileAge", ANY_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     orders = to_silver(reader.parquet(bronze_orders_path), "orders")
