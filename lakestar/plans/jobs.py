@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakestar.plans import cities, history, marts, operations, quality, silver
-from lakestar.plans.gold import Star, star_from_folder, surviving_seller_rows
+from lakestar.plans import cities, history, marts, operations, publishing, quality, silver
+from lakestar.plans.gold import GOLD_TABLES, Star, star_from_folder, surviving_seller_rows
+from lakestar.plans.lifecycle import build_fct_order_lifecycle
 from lakestar.plans.rebuild import rebuild_gold, table_sizes
 from lakestar.session import new_work_dir
-from lakestar.sources.bronze import bronze_files, read_bronze
+from lakestar.sources.bronze import bronze_files, bronze_path, read_bronze
 from lakestar.sources.tables import VersionedTable
 from lakestar.streaming.tables import SilverStream, read_silver, refresh_silver_tables
 
@@ -410,3 +411,27 @@ def customer_state_moves_by_month(spark: SparkSession, folder: str) -> DataFrame
     """Moves between states per month, from the monthly customer history."""
     return history.state_moves_by_month(snapshot_replay_monthly(spark, folder))
 
+
+
+# --------------------------------------------------------------------------- named tables
+
+
+def fct_order_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Order fact: milestone dates, waiting times, totals and review score per current order."""
+    root = new_work_dir(spark, "gold")
+    return VersionedTable(spark, f"{root}/fct_order_lifecycle").commit(build_fct_order_lifecycle(_star(spark, folder)))
+
+
+def publish_named_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all layers under schema-qualified names and list every column that a name answers with."""
+    star = _star(spark, folder)
+    root = new_work_dir(spark, "named")
+    shown = {t: t for t in silver.SILVER_TABLES} | {"category_translation": "product_category_name_translation"}
+    names = [publishing.publish(spark, "bronze", shown[t], bronze_path(folder, t)) for t in silver.SILVER_TABLES]
+    names += [publishing.store_and_publish(star.silver.table(t), "silver", shown[t], root) for t in silver.SILVER_TABLES]
+    names.append(publishing.store_and_publish(snap_dim_customers(spark, folder), "snapshots", "snap_dim_customers", root))
+    rebuild_gold(star, f"{root}/gold")
+    for table in GOLD_TABLES:
+        versions = VersionedTable(spark, f"{root}/gold/{table}")
+        names.append(publishing.publish(spark, "gold", table, versions.path(versions.latest_version())))
+    return publishing.describe_columns(spark, names)
