@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakestar.plans import cities, history, marts, operations, publishing, quality, silver
+from lakestar.plans import cities, forecast, history, marts, operations, publishing, quality, silver
 from lakestar.plans.gold import GOLD_TABLES, Star, star_from_folder, surviving_seller_rows
 from lakestar.plans.lifecycle import build_fct_order_lifecycle
 from lakestar.plans.rebuild import rebuild_gold, table_sizes
@@ -435,3 +435,8 @@ def publish_named_tables(spark: SparkSession, folder: str) -> DataFrame:
         versions = VersionedTable(spark, f"{root}/gold/{table}")
         names.append(publishing.publish(spark, "gold", table, versions.path(versions.latest_version())))
     return publishing.describe_columns(spark, names)
+
+
+def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Items each category will sell in the last quarter of 2018, learned from the months before."""
+    return forecast.category_demand_forecast(monthly_category_revenue(spark, folder))
