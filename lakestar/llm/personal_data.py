@@ -77,11 +77,9 @@ room 101 on floor 3 at 5 pm
 the values 12 15 18 21 24 27 rose
 """
 
-SPACE = "[\\x20\\x09-\\x0D]"
 WORD = re.compile("[^\\x20\\x09-\\x0D]+")
 SIGN = re.compile("[0-9@]")
 CHAIN = re.compile(r"[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*(?:[\x20\x09-\x0D]+[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*)*")
-BEFORE = re.compile(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]+\Z")
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 # Digits before the start would belong to the match, so none need be tried from inside a number.
