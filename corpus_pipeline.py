@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.llm import bpe, language_id, mixing, personal_data, simhash
+from lakestar.llm.columns import number_columns
 from lakestar.session import new_work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter; the others get their predicted language where they name none."""
-    found = language_id.identify_language(docs, language_id.fit_language_model(docs))
+    rows, name = number_columns(docs)
+    found = language_id.identify_language(rows, language_id.fit_language_model(docs), name["text"])
     known = found.where(F.col("lang_pred") != language_id.UNDETERMINED)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return known.withColumn(name["lang"], F.coalesce(name["lang"], "lang_pred")).select(rows.columns).toDF(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +30,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the kind of personal data in its place, as in <EMAIL>, and count characters anew."""
-    return personal_data.mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return personal_data.mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

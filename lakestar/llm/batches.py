@@ -34,11 +34,12 @@ def add_text_columns(df: DataFrame, text: str, added: str, start: Callable[[], T
     """``df`` with columns computed from its text column.
 
     ``added`` names and types the new columns as a schema string; a column that has one of
-    these names already is replaced.  ``start`` runs once in every task and returns the
+    these names already, in small or capital letters, is replaced.  ``start`` runs once in every task and returns the
     function that does the work.
     """
     new = StructType.fromDDL(added)
-    fields = [f for f in df.schema.fields if f.name not in new.names]
+    replaced = {name.lower() for name in new.names}
+    fields = [f for f in df.schema.fields if f.name.lower() not in replaced]
     types = {f.name: to_arrow_type(f.dataType) for f in new.fields}
     kept = [f.name for f in fields]
 

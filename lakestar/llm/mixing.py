@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakestar.llm.columns import number_columns
 from lakestar.session import cut_lineage
 
 #: Blocks of each source; tables of blocks stay small however many documents there are.
@@ -90,10 +91,11 @@ def _correct(taken: DataFrame, key: str, most: float) -> DataFrame:
         .withColumn("_change", change)
         .where(F.col("_change.off") < F.abs("_gap"))
         .groupBy("source").agg(F.min(F.struct("_change.off", "_change.by", F.col(key).alias("key"))).alias("best"))
-        .select(F.col("best.key").alias("_key"), F.col("best.by").alias("_by"))
+        .select(F.col("source").alias("_source"), F.col("best.key").alias("_key"), F.col("best.by").alias("_by"))
     )
-    changed = taken.join(best, F.col(key) == F.col("_key"), "left")
-    return changed.withColumn("copies", F.col("copies") + F.coalesce("_by", F.lit(0))).drop("_key", "_by")
+    same = F.col(key).eqNullSafe(F.col("_key")) & F.col("source").eqNullSafe(F.col("_source"))
+    changed = taken.join(best, same, "left")
+    return changed.withColumn("copies", F.col("copies") + F.coalesce("_by", F.lit(0))).drop("_key", "_by", "_source")
 
 
 def deal_blocks(blocks: DataFrame, levels: int, seed: int) -> DataFrame:
@@ -114,15 +116,16 @@ def mix_sources(
 ) -> DataFrame:
     """The plan of the mix: a row for each document, and for each time it is taken.
 
-    Columns: ``key``, ``size`` in words, ``source_size``, ``target`` of the source, ``copy``
+    Columns: ``key``, ``source``, ``size`` in words, ``source_size``, ``target`` of the source, ``copy``
     (from 1; null if the document is left out), its output ``shard`` of 2 ** ``levels`` and
     ``place``, by which a shard's rows are sorted to shuffle them.  A run with the same seed
-    gives the same mix.  Null sources are a source, null texts have size 0.
+    gives the same mix.  Null sources are a source, null texts have size 0.  Rows of a source
+    that repeat a key, or have none, are one document with the size of them all.
     """
     chance = F.xxhash64(F.lit(seed), key)
-    docs = cut_lineage(df.select(
-        key, F.col(source).alias("source"), count_words(F.col(text)).alias("size"),
-        F.pmod(chance, F.lit(BLOCKS)).cast("int").alias("block"), F.shiftright(chance, 8).alias("order"),
+    sizes = df.select(key, F.col(source).alias("source"), count_words(F.col(text)).alias("size"))
+    docs = cut_lineage(sizes.groupBy(key, "source").agg(F.sum("size").alias("size")).select(
+        "*", F.pmod(chance, F.lit(BLOCKS)).cast("int").alias("block"), F.shiftright(chance, 8).alias("order"),
     ))
     taken = cut_lineage(_take(docs, source_targets(docs, weights, most), key, most))
     copies = taken.withColumn("copy", F.explode_outer(F.when(F.col("copies") > 0, F.sequence(F.lit(1), F.col("copies")))))
@@ -131,12 +134,15 @@ def mix_sources(
     sent = drawn.select(F.col("source").alias("_source"), F.col("block").alias("_block"), F.col("copy").alias("_copy"), "shard")
     # Blocks times copies times sources: a table of blocks, not of documents.
     return copies.join(sent, same, "left").select(
-        key, "size", "source_size", "target", "copy", "shard", F.xxhash64(F.lit(seed), key, "copy").alias("place")
+        key, "source", "size", "source_size", "target", "copy", "shard", F.xxhash64(F.lit(seed), key, "copy").alias("place")
     )
 
 
-def mixed_rows(df: DataFrame, key: str = "doc_id", **options) -> DataFrame:
+def mixed_rows(df: DataFrame, key: str = "doc_id", source: str = "source", **options) -> DataFrame:
     """The rows of ``df``, each as often as the mix takes it, with all columns and no others."""
-    plan = mix_sources(df, key, **options).where("copy is not null").groupBy(key).agg(F.count("*").cast("int").alias("_copies"))
-    again = F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")
-    return df.join(plan, key).select(*df.columns, again).drop("_copy")
+    rows, name = number_columns(df)
+    taken = mix_sources(df, key, source, **options).where("copy is not null")
+    plan = taken.groupBy(F.col(key).alias("key"), "source").agg(F.count("*").cast("int").alias("copies"))
+    same = F.col(name[key]).eqNullSafe(F.col("key")) & F.col(name[source]).eqNullSafe(F.col("source"))
+    again = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
+    return rows.join(plan, same).select(*rows.columns, again).drop("copy").toDF(*df.columns)

@@ -18,6 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from lakestar.llm.batches import TextFunction, add_text_columns
+from lakestar.llm.columns import number_columns
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -327,6 +328,7 @@ def mask_personal_data(df: DataFrame, text: str = "text", table: str = LABELLED)
     Spans that overlap become one, named for the first.  Null texts stay null.
     """
     field = train_field(table)
+    rows, name = number_columns(df)
 
     def start() -> TextFunction:
         def mask(texts: list) -> dict:
@@ -339,8 +341,9 @@ def mask_personal_data(df: DataFrame, text: str = "text", table: str = LABELLED)
                         parts += [t[at:a], f"<{KINDS[k].upper()}>"]
                     at = max(at, b)
                 out.append(None if given is None else "".join([*parts, t[at:]]))
-            return {text: out}
+            return {name[text]: out}
 
         return mask
 
-    return add_text_columns(df, text, f"`{text}` string", start).select(df.columns)
+    masked = add_text_columns(rows, name[text], f"{name[text]} string", start)
+    return masked.select(rows.columns).toDF(*df.columns)

@@ -16,10 +16,11 @@ from itertools import combinations
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakestar.llm.batches import TextFunction, add_text_columns
+from lakestar.llm.columns import number_columns
 from lakestar.llm.components import connected_components
 from lakestar.session import cut_lineage
 
@@ -102,6 +103,14 @@ def simhash_groups(
 def drop_near_copies(
     df: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3, max_distance: int = 3,
 ) -> DataFrame:
-    """The rows of ``df`` that have the smallest key of their group, with all columns."""
+    """The rows of ``df`` that have the smallest key of their group, with all columns.
+
+    Of rows that repeat both key and text one stays.  Rows without a key all stay, since
+    nothing tells which of them is meant.
+    """
+    rows, name = number_columns(df)
     groups = simhash_groups(df, key, text, shingle_words, max_distance)
-    return df.join(groups.where(F.col(key) == F.col("component_id")).select(key), key, "left_semi")
+    first = groups.where(F.col(key) == F.col("component_id")).select(F.col(key).alias(name[key]))
+    repeats = Window.partitionBy(name[key], F.xxhash64(name[text])).orderBy(name[key])
+    kept = rows.join(first, name[key], "left_semi").withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
+    return kept.drop("repeat").union(rows.where(F.col(name[key]).isNull())).toDF(*df.columns)

@@ -25,3 +25,29 @@ def test_jobs_return_a_row_for_every_document(spark, odd_folder):
     every = (jobs.predict_languages, jobs.encode_documents, jobs.group_near_copies, jobs.mix_documents, jobs.scan_license_notices, jobs.find_personal_data, jobs.shard_documents)
     for job in every:
         assert job(spark, odd_folder).select("doc_id").count() == n, job.__name__
+
+
+def test_pipeline_stages_keep_odd_rows_and_other_columns(spark):
+    """Made-up rows without ids, repeated rows, and columns named like those of the operators."""
+    english = "the quick brown fox jumps over the lazy dog near the river bank " * 3
+    german = "der schnelle braune fuchs springt ueber den faulen hund am fluss " * 3
+    texts = [(1, english, "en", "web")] * 2 + [(None, german, "de", None)] * 2
+    texts += [(2, None, None, None), (3, "", None, "web"), (4, english + "x", "en", "web"), (5, german + "mail jo@example.org", None, "books")]
+    others = {"score": 0.5, "Lang_Pred": "a", "copies": 7, "copy": 8, "size": 9, "simhash": 10, "component_id": 11, "c0": 12, "an odd.name": "b"}
+    schema = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(
+        f"`{name}` {'string' if isinstance(value, str) else 'double' if isinstance(value, float) else 'int'}" for name, value in others.items()
+    )
+    docs = spark.createDataFrame([(*row, len(row[1] or ""), *others.values()) for row in texts], schema)
+    made = {name: stage(spark, docs, "") for name, stage in corpus_pipeline.STAGES}
+    rows = {name: frame.collect() for name, frame in made.items()}
+    for name in ("language", "near copies", "personal data", "mix"):
+        assert made[name].columns == docs.columns
+        assert {tuple(row)[5:] for row in rows[name]} == {tuple(others.values())}, name
+    ids = {name: sorted(str(row["doc_id"]) for row in found) for name, found in rows.items()}
+    assert ids["language"] == ["1", "1", "4", "5", "None", "None"]
+    assert ids["near copies"].count("1") == 1 and ids["near copies"].count("None") == 2
+    assert len(rows["personal data"]) == len(rows["tokens"]) == len(texts)
+    assert {row["text"][-7:] for row in rows["personal data"] if row["doc_id"] == 5} == {"<EMAIL>"}
+    assert "None" in ids["mix"]
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), "").count() == 0
