@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakestar.plans import cities, forecast, history, marts, operations, publishing, quality, silver
+from lakestar.plans import cities, forecast, history, marts, operations, publishing, quality, restatements, silver
+from lakestar.plans.delivery_estimate import delivery_time_prediction as predict_delivery_time
 from lakestar.plans.gold import GOLD_TABLES, Star, star_from_folder, surviving_seller_rows
 from lakestar.plans.lifecycle import build_fct_order_lifecycle
 from lakestar.plans.rebuild import rebuild_gold, table_sizes
@@ -440,3 +441,14 @@ def publish_named_tables(spark: SparkSession, folder: str) -> DataFrame:
 def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Items each category will sell in the last quarter of 2018, learned from the months before."""
     return forecast.category_demand_forecast(monthly_category_revenue(spark, folder))
+
+
+def delivery_time_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """True and predicted delivery days of orders purchased from July 2018 on, learned from earlier ones."""
+    return predict_delivery_time(_star(spark, folder).silver)
+
+
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue of past months after each landing month that changed it."""
+    tables = _star(spark, folder).silver
+    return restatements.revenue_restatements(tables.orders, tables.order_items)

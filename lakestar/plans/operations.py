@@ -40,7 +40,8 @@ def order_person(customers: DataFrame) -> DataFrame:
     return customers.groupBy("customer_id").agg(F.max("customer_unique_id").alias("customer_unique_id"))
 
 
-def _delivered(orders: DataFrame) -> DataFrame:
+def delivered_orders(orders: DataFrame) -> DataFrame:
+    """Orders delivered to their buyers, with the time from purchase to delivery."""
     return orders.filter(
         (F.col("order_status") == "delivered")
         & F.col("order_purchase_timestamp").isNotNull()
@@ -53,7 +54,7 @@ def _delivered(orders: DataFrame) -> DataFrame:
 
 def delivery_time_by_state(silver: Silver, star: Star) -> DataFrame:
     """Delivered orders, mean and longest delivery time by the buyer's state."""
-    delivered = _delivered(current_orders(silver.orders))
+    delivered = delivered_orders(current_orders(silver.orders))
     with_person = lookup(
         delivered, order_person(silver.customers), "customer_id", "customer_id",
         [("customer_unique_id", "person")],
@@ -69,7 +70,7 @@ def delivery_time_by_state(silver: Silver, star: Star) -> DataFrame:
 
 def delivery_days_quantiles(silver: Silver) -> DataFrame:
     """Delivered orders and approximate median and 90th percentile delivery days per month."""
-    delivered = _delivered(current_orders(silver.orders)).select(
+    delivered = delivered_orders(current_orders(silver.orders)).select(
         F.year("order_purchase_timestamp").alias("year"),
         F.month("order_purchase_timestamp").alias("month"),
         "delivery_days",
@@ -83,7 +84,7 @@ def delivery_days_quantiles(silver: Silver) -> DataFrame:
 
 def late_delivery_rate_by_month(silver: Silver) -> DataFrame:
     """Share of delivered orders delivered after the estimated day, by purchase month."""
-    delivered = _delivered(current_orders(silver.orders)).filter(
+    delivered = delivered_orders(current_orders(silver.orders)).filter(
         F.col("order_estimated_delivery_date").isNotNull()
     )
     late = F.to_date("order_delivered_customer_date") > F.to_date("order_estimated_delivery_date")
@@ -247,7 +248,7 @@ def seller_delivery_performance(silver: Silver, star: Star) -> DataFrame:
     figures come from the order's current row (delivered, with purchase, delivery and
     estimated times).
     """
-    delivered = _delivered(current_orders(silver.orders)).filter(
+    delivered = delivered_orders(current_orders(silver.orders)).filter(
         F.col("order_estimated_delivery_date").isNotNull()
     ).select(
         F.col("order_id").alias("__order_id"),
