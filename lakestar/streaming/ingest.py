@@ -35,6 +35,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from lakestar.sources.landing import (
     FILE_LISTING_SCHEMA,
+    FILE_METADATA,
     LANDED_FILE,
     feed_glob,
     file_columns,
@@ -305,6 +306,12 @@ class FeedIngest:
         fields = [StructField(c, StringType()) for c in self.stored_columns()]
         return StructType([*fields, StructField(LANDED_FILE, LANDED_FILE_TYPE)])
 
+    def table_with_file_metadata(self) -> DataFrame:
+        """The bronze table whose ``landed_file`` also has path, size and block of the source file."""
+        whole = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in FILE_METADATA.items()))
+        schema = StructType([*self.schema().fields[:-1], StructField(LANDED_FILE, whole)])
+        return self.spark.read.schema(schema).parquet(self.table_path).select(schema.names)
+
     def file_log(self) -> DataFrame:
         """One row per ingested file: feed, file_name, rows, columns, batch_id."""
         return self.spark.read.parquet(self.files_path).select(
