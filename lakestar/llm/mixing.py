@@ -3,7 +3,8 @@
 Sources get shares of all words by their weights, but no more than a few times what they hold;
 what they cannot take goes to the others.  A source gives all its documents so many times in
 whole, and part of them once more.  For this it is dealt into blocks by a hash, in an order
-that the hash makes random: whole blocks are taken up to the target, then documents of the next.
+that the hash makes random: documents are taken in this order, and one that is longer than what
+the target still lacks is passed over.
 
 The blocks drawn go to output shards down a tree: each node splits its blocks at random between
 two halves of its shards.  How many blocks of every source go left is then a multivariate
@@ -58,23 +59,58 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), mos
     return levels.select("source", "source_size", target.alias("target"))
 
 
+def _same_source() -> Column:
+    return F.col("source").eqNullSafe(F.col("_source"))
+
+
+def _cuts(placed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(_source, _cuts): where the draw of each source passes a document over, and what it lacks there.
+
+    The draw follows ``place`` and takes every document that fits ``_rest``.  The first that no
+    longer fits makes a cut: behind it only documents that fit what is left can be taken, up to
+    the next cut.  What is left shrinks to a part of a document each time, so cuts are few.
+    """
+    nowhere = F.lit(None).cast(placed.schema["place"].dataType)
+    newest = wanted.select(F.col("source").alias("_source"), nowhere.alias("_at"), F.col("_rest").alias("_left"))
+    every = newest
+    before = Window.partitionBy("_source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    running = Window.partitionBy("_source").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    while True:
+        behind = F.col("_at").isNull() | (F.col("place") >= F.col("_at"))
+        fitting = placed.join(newest, _same_source()).where(behind & (F.col("size") <= F.col("_left")))
+        full = (
+            fitting.groupBy("_source", "block").agg(F.sum("size").alias("_words"), F.first("_left").alias("_left"))
+            .withColumn("_before", F.coalesce(F.sum("_words").over(before), F.lit(0)))
+            .where("_before <= _left and _before + _words > _left")
+            .select(F.col("_source").alias("_full"), F.col("block").alias("_block"), "_before")
+        )
+        newest = cut_lineage(
+            fitting.join(full, F.col("_source").eqNullSafe(F.col("_full")) & (F.col("block") == F.col("_block")))
+            .withColumn("_upto", F.col("_before") + F.sum("size").over(running))
+            .where("_upto > _left and _upto - size <= _left")
+            .select("_source", F.col("place").alias("_at"), (F.col("_left") - F.col("_upto") + F.col("size")).alias("_left"))
+        )
+        if newest.isEmpty():
+            return every.groupBy("_source").agg(F.collect_list(F.struct("_at", "_left")).alias("_cuts"))
+        every = every.union(newest)
+
+
 def _take(docs: DataFrame, targets: DataFrame, key: str, most: float) -> DataFrame:
     """``docs`` with their block, source_size, target and ``copies`` taken."""
     whole = F.when(F.col("source_size") > 0, F.least(F.floor(F.col("target") / F.col("source_size")), F.lit(int(most)))).otherwise(0)
-    wanted = targets.withColumn("_whole", whole.cast("int")).withColumn("_rest", F.col("target") - F.col("_whole") * F.col("source_size"))
-    so_far = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (
-        docs.groupBy("source", "block").agg(F.sum("size").alias("_words"))
-        .withColumn("_before", F.coalesce(F.sum("_words").over(so_far), F.lit(0)))
-        .join(wanted.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-        .select(F.col("source").alias("_source"), F.col("block").alias("_block"), "_before", "source_size", "target", "_whole", "_rest")
+    wanted = cut_lineage(
+        targets.withColumn("_whole", whole.cast("int")).withColumn("_rest", F.col("target") - F.col("_whole") * F.col("source_size"))
     )
-    running = Window.partitionBy("source", "block").orderBy("order", key).rowsBetween(Window.unboundedPreceding, 0)
-    placed = docs.withColumn("_upto", F.sum("size").over(running)).join(
-        blocks, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block"))
+    placed = docs.withColumn("place", F.struct("block", "order", F.col(key).alias("key")))
+    cuts = _cuts(placed.where("size > 0").select("source", "size", "block", "place"), wanted)
+    given = wanted.join(cuts, _same_source()).drop("source")
+    passed = F.exists("_cuts", lambda c: (c["_at"].isNull() | (c["_at"] <= F.col("place"))) & (c["_left"] < F.col("size")))
+    # Texts without words always fit, so they are taken by the share of blocks instead.
+    in_share = F.col("block") * F.col("source_size") <= F.col("_rest") * BLOCKS
+    extra = (F.col("_whole") < most) & F.when(F.col("size") > 0, ~passed).otherwise(in_share)
+    taken = placed.join(given, _same_source()).select(
+        key, "source", "size", "block", "source_size", "target", (F.col("_whole") + extra.cast("int")).alias("copies")
     )
-    extra = ((F.col("_before") + F.col("_upto")) <= F.col("_rest")).cast("int")
-    taken = placed.select(key, "source", "size", "block", "source_size", "target", (F.col("_whole") + extra).alias("copies"))
     for _ in range(CORRECTIONS):
         taken = _correct(cut_lineage(taken), key, most)
     return taken

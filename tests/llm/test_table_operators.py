@@ -131,6 +131,16 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_sources(df.limit(0)).count() == 0
 
 
+def test_mix_passes_over_a_document_that_does_not_fit(spark):
+    """A document of twice the target comes early in the draw, before most of the short ones."""
+    early = spark.range(5000, 9000).where("pmod(xxhash64(17, id), 256) = 20").first()[0]
+    rows = [(i, "a", "w " * 100) for i in range(2000)] + [(early, "a", "w " * 300_000)]
+    rows += [(10_000 + i, "b", "w " * 1000) for i in range(250)]
+    plan = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string"), weights=(1, 4)).collect()
+    taken = {s: sum(r["size"] for r in plan if r["source"] == s and r["copy"]) for s in "ab"}
+    assert taken == {"a": 150_000, "b": 600_000}
+
+
 def test_each_source_splits_evenly_among_shards(spark):
     blocks = spark.range(4096).selectExpr("cast(id % 4 as string) source", "cast(id as int) block", "1 copy")
     dealt = mixing.deal_blocks(blocks, levels=3, seed=1)
