@@ -16,9 +16,15 @@ from lakestar.session import new_work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter; the others get their predicted language where they name none."""
+    """Drop documents without a letter; the others get their predicted language where they name none.
+
+    If no document names its language there is nothing to learn from, and none is predicted.
+    """
     rows, name = number_columns(docs)
-    found = language_id.identify_language(rows, language_id.fit_language_model(docs), name["text"])
+    model = language_id.fit_language_model(docs)
+    if model is None:
+        return rows.where(F.col(name["text"]).rlike(r"\p{L}")).toDF(*docs.columns)
+    found = language_id.identify_language(rows, model, name["text"])
     known = found.where(F.col("lang_pred") != language_id.UNDETERMINED)
     return known.withColumn(name["lang"], F.coalesce(name["lang"], "lang_pred")).select(rows.columns).toDF(*docs.columns)
 

@@ -27,6 +27,13 @@ def test_jobs_return_a_row_for_every_document(spark, odd_folder):
         assert job(spark, odd_folder).select("doc_id").count() == n, job.__name__
 
 
+def test_documents_without_any_language_label_stay(spark):
+    texts = [(1, "some words"), (2, "слова"), (3, "12 34 _"), (4, None), (5, ""), (6, "7 é")]
+    docs = spark.createDataFrame([(*row, None) for row in texts], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert sorted((r["doc_id"], r["lang"]) for r in kept) == [(1, None), (2, None), (6, None)]
+
+
 def test_pipeline_stages_keep_odd_rows_and_other_columns(spark):
     """Made-up rows without ids, repeated rows, and columns named like those of the operators."""
     english = "the quick brown fox jumps over the lazy dog near the river bank " * 3
