@@ -103,14 +103,24 @@ def simhash_groups(
 def drop_near_copies(
     df: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3, max_distance: int = 3,
 ) -> DataFrame:
-    """The rows of ``df`` that have the smallest key of their group, with all columns.
+    """One row of ``df`` for each group of near copies, with all columns.
 
-    Of rows that repeat both key and text one stays.  Rows without a key all stay, since
-    nothing tells which of them is meant.
+    It is the row with the smallest key; rows without a key come last.  Groups are made of rows,
+    not of keys, so a key that stands on several texts can stay once in each group.
     """
     rows, name = number_columns(df)
-    groups = simhash_groups(df, key, text, shingle_words, max_distance)
-    first = groups.where(F.col(key) == F.col("component_id")).select(F.col(key).alias(name[key]))
-    repeats = Window.partitionBy(name[key], F.xxhash64(name[text])).orderBy(name[key])
-    kept = rows.join(first, name[key], "left_semi").withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
-    return kept.drop("repeat").union(rows.where(F.col(name[key]).isNull())).toDF(*df.columns)
+    # Two hashes of 64 bits tell rows apart, since keys may repeat or be missing.
+    marks = [F.xxhash64(name[key], name[text]).alias("mark"), F.xxhash64(F.lit("row"), name[text], name[key]).alias("mark2")]
+    printed = add_fingerprints(rows.select(name[key], name[text], *marks), name[text], shingle_words)
+    rank = F.struct(F.col(name[key]).isNull().alias("no_key"), F.col(name[key]).alias("key"), "mark", "mark2")
+    classes = cut_lineage(printed.groupBy("simhash").agg(F.min(rank).alias("first")))
+    pairs = close_fingerprints(classes.select("simhash"), max_distance)
+    found = connected_components(pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    first = (
+        classes.join(found, classes["simhash"] == found["id"], "left")
+        .groupBy(F.coalesce("component", "simhash")).agg(F.min("first").alias("first"))
+        .select("first.mark", "first.mark2")
+    )
+    repeats = Window.partitionBy("mark", "mark2").orderBy("mark")
+    kept = rows.select("*", *marks).join(first, ["mark", "mark2"], "left_semi").withColumn("repeat", F.row_number().over(repeats))
+    return kept.where("repeat = 1").select(rows.columns).toDF(*df.columns)

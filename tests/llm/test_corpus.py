@@ -52,7 +52,7 @@ def test_pipeline_stages_keep_odd_rows_and_other_columns(spark):
         assert {tuple(row)[5:] for row in rows[name]} == {tuple(others.values())}, name
     ids = {name: sorted(str(row["doc_id"]) for row in found) for name, found in rows.items()}
     assert ids["language"] == ["1", "1", "4", "5", "None", "None"]
-    assert ids["near copies"].count("1") == 1 and ids["near copies"].count("None") == 2
+    assert ids["near copies"] == ["1", "2", "4", "5"]
     assert len(rows["personal data"]) == len(rows["tokens"]) == len(texts)
     assert {row["text"][-7:] for row in rows["personal data"] if row["doc_id"] == 5} == {"<EMAIL>"}
     assert "None" in ids["mix"]

@@ -142,6 +142,14 @@ def test_simhash_of_odd_texts(odd, nothing):
     assert simhash.simhash_groups(nothing).count() == 0
 
 
+def test_near_copies_under_repeated_and_missing_keys(spark):
+    dice = random.Random(4)
+    a, b, c, d = (" ".join(dice.choices([f"w{i}" for i in range(400)], k=120)) for _ in range(4))
+    rows = [(3, b), (7, a), (7, b), (8, c.upper()), (8, c), (None, d), (None, d), (None, d.upper()), (None, a)]
+    kept = simhash.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((str(r["doc_id"]), r["text"].lower()) for r in kept) == sorted([("3", b), ("7", a), ("8", c), ("None", d)])
+
+
 def test_license_phrases_equal_a_word_by_word_search():
     words_of = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t))
     dice = random.Random(5)
