@@ -32,6 +32,7 @@ NOTICES = (
     ("licensed under the apache license", "apache", 3),
     ("apache license", "apache", 1),
     ("released under the mit license", "mit", 2),
+    ("mit license", "mit", 1),
     ("permission is hereby granted free of charge to any person", "mit", 4),
     ("redistribution and use in source and binary forms", "bsd", 4),
     ("bsd 3 clause", "bsd", 1),
@@ -42,6 +43,9 @@ NOTICES = (
     ("licensed under cc by nd", "cc-by-nd", 1),
 )
 
+#: Starts of notices that must be spelt right: one letter off, "mit license" is "it license".
+EXACT_STARTS = ("mit ",)
+
 #: Letters A-Z become small, digits and bytes of other characters stay, the rest are spaces.
 _WORD_BYTES = bytes(
     b + 32 if 0x41 <= b <= 0x5A else b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else 0x20
@@ -67,6 +71,13 @@ def _pieces(notice: str, errors: int) -> list[tuple[int, str]]:
     return [(a, notice[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
 
 
+def _pattern(notice: str, errors: int) -> regex.Pattern:
+    """Finds the notice with so many errors at most, none of them in one of ``EXACT_STARTS``."""
+    start = next((s for s in EXACT_STARTS if notice.startswith(s)), "")
+    rest = regex.escape(notice[len(start) :], literal_spaces=True)
+    return regex.compile(rf"(?b) {start}(?:{rest}){{e<={errors}}}(?= )")
+
+
 def _best(found: dict) -> dict:
     """Without the notices that overlap one with fewer errors, or as many in a longer stretch."""
     kept: list[tuple] = []
@@ -85,8 +96,7 @@ class NoticeScanner:
 
     def __init__(self, phrases: dict = PHRASES, notices: tuple = NOTICES):
         self.notices = [
-            (text, label, errors, regex.compile(rf"(?b) (?:{regex.escape(text, literal_spaces=True)}){{e<={errors}}}(?= )"))
-            for text, label, errors in notices
+            (text, label, errors, _pattern(text, errors)) for text, label, errors in notices
         ]
         seeds: dict[str, list] = {}
         for phrase, label in phrases.items():

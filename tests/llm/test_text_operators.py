@@ -172,6 +172,8 @@ def test_misspelt_notices():
     labels = lambda text: {(m.label, m.errors) for m in scan(text)[1] if not m.exact_phrase}
     assert labels("Under the GNU Genral Public Licence v3") == {("gpl", 2)}
     assert labels("Licensed under CC BY-NC 4.0.") == {("cc-by-nc", 0)}
+    assert labels("Licensed under the MIT Licence") == labels("distributed under the MIT Licence.") == {("mit", 1)}
+    assert labels("pay for the IT license and omit license fees") == set()
     assert labels("you must submit licenses to the general public") == set()
     assert scan(None) == scan("") == (0, [])
 
