@@ -11,7 +11,11 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestar.llm import bpe, hamming_search, language_id, licenses, mixing, personal_data, sharding, simhash, vector_copies
+from lakestar.llm import (
+    bpe, exact_copies, hamming_search, language_id, licenses, mixing, personal_data, prefix_trie, sharding, simhash, vector_codes, vector_copies,
+)
+from lakestar.llm.hot_joins import join_groups
+from lakestar.session import cut_lineage
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,3 +129,30 @@ def search_nearest_codes(spark: SparkSession, folder: str) -> DataFrame:
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
     codes = hamming_search.sign_codes(vectors, "vec_id", "embedding")
     return hamming_search.nearest_codes(codes.where(F.col("key") % 50 == 0), codes, k=10)
+
+
+def find_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts that each document belongs to, and which document of it stays.
+
+    Half of the documents, picked by a checksum of their ids, are indexed first; the others
+    arrive later and are looked up in the index, as new crawls are against all earlier ones.
+    """
+    digests = cut_lineage(exact_copies.text_digests(_documents(spark, folder)))
+    earlier = F.crc32(F.col("key").cast("string")) % 2 == 0
+    index = exact_copies.build_index(exact_copies.group_copies(digests.where(earlier)))
+    groups = exact_copies.merge_copies(index, exact_copies.group_copies(digests.where(~earlier)))
+    return exact_copies.label_copies(digests, cut_lineage(groups)).select(
+        F.col("key").alias("doc_id"), F.col("keep").alias("keep_id"), F.col("copies").alias("group_size"), "kept",
+        F.lower(F.hex("digest")).alias("text_sha256"),
+    )
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Product codes of all embeddings, their errors, and the errors summed by label."""
+    vectors = vector_codes.usable_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), "vec_id", "embedding")
+    books = vector_codes.fit_codebooks(vectors, "vec_id", "embedding")
+    coded = cut_lineage(vector_codes.encode_vectors(vectors, books, "embedding").select("vec_id", "label", "code", "error"))
+    total = F.sum(F.col("error").cast("decimal(38,0)")).cast("long").alias("label_error")
+    by_label = cut_lineage(coded.groupBy("label").agg(F.count("*").alias("rows"), total))
+    digest = sha256(",".join(str(x) for x in books.ravel()).encode()).hexdigest()
+    return join_groups(coded, by_label, ["label"], "rows").select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
