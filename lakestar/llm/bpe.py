@@ -4,8 +4,9 @@ A rolling hash of the last bytes cuts texts where their content says so, hence d
 share a passage share its chunks wherever the passage stands.  A task encodes each different
 chunk once.  Near the join of two chunks their tokens may differ from those of the whole text,
 so the tokens around it are dropped and the text between two *anchors* is encoded again.  An
-anchor is a space between two ASCII letters: every encoding of the text, whole or in part,
-starts a new token there, so from anchor to anchor both agree.  If a chunk has no anchor, the
+anchor is a place where every encoding of the text, whole or in part, starts a new token, so
+from anchor to anchor both agree: before a space that a word follows, in any script, and
+between a Chinese or Japanese letter and a comma or full stop.  If a chunk has no anchor, the
 stretch to encode again grows by the next chunk, until it reaches one.
 
 This holds for byte-level vocabularies whose words take the space before them, whose ids
@@ -18,10 +19,12 @@ import json
 import os
 import re
 from collections.abc import Callable
+from functools import cached_property
 
 import numpy as np
 import tiktoken
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from lakestar.llm.batches import TextFunction, add_text_columns
 
@@ -32,8 +35,15 @@ CHUNK_BYTES = 1024
 KEPT_BYTES = 24 << 20
 #: How byte-level vocabularies of this kind split a text into words.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-FIRST_ANCHOR = re.compile(rb"[A-Za-z] (?=[A-Za-z])")
-LAST_ANCHOR = re.compile(rb".*[A-Za-z] (?=[A-Za-z])", re.DOTALL)
+#: White space beyond ASCII (U+0085, U+00A0, U+1680, U+2000 to U+200A, U+2028, U+2029, U+202F, U+205F, U+3000).
+WIDE_SPACE = rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80"
+#: Letters from U+4E00 to U+8FFF and from U+3041 to U+307F, then one of U+3001, U+3002 and U+FF0C.
+CLAUSE_END = rb"(?:(?<=\xe4[\xb8-\xbf][\x80-\xbf])|(?<=[\xe5-\xe8][\x80-\xbf]{2})|(?<=\xe3\x81[\x81-\xbf]))(?=\xe3\x80[\x81\x82]|\xef\xbc\x8c)"
+ANCHOR = rb"(?:(?= [^\s])(?! (?:" + WIDE_SPACE + rb"))|" + CLAUSE_END + rb")"
+FIRST_ANCHOR = re.compile(ANCHOR)
+LAST_ANCHOR = re.compile(rb".*" + ANCHOR, re.DOTALL)
+#: White space this long goes to an encoder that needs no stack for it.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{50000,}")
 
 
 def default_vocabulary() -> str:
@@ -74,6 +84,7 @@ class ChunkEncoder:
     """Encodes texts through chunks that it remembers."""
 
     def __init__(self, vocabulary: str, chunk_bytes: int = CHUNK_BYTES):
+        self.vocabulary = vocabulary
         ordinary, special = read_tokens(vocabulary)
         self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ordinary, special_tokens=special)
         by_id = {i: b for b, i in ordinary.items()} | {i: t.encode() for t, i in special.items()}
@@ -84,7 +95,22 @@ class ChunkEncoder:
         self.kept = 0
 
     def _encode(self, texts: list[bytes]) -> list[list[int]]:
-        return [self.encoding.encode(t.decode(), allowed_special="all") for t in texts]
+        return [self._encode_one(t.decode()) for t in texts]
+
+    def _encode_one(self, text: str) -> list[int]:
+        ids: list[int] = []
+        at = 0
+        for space in LONG_SPACE.finditer(text) if len(text) >= 50_000 else ():
+            # The last of it belongs to the word behind.
+            end = space.end() - (space.end() < len(text))
+            ids += self.encoding.encode(text[at : space.start()], allowed_special="all")
+            ids += self.plain.encode(text[space.start() : end], add_special_tokens=False).ids
+            at = end
+        return ids + self.encoding.encode(text[at:], allowed_special="all")
+
+    @cached_property
+    def plain(self) -> Tokenizer:
+        return Tokenizer.from_str(self.vocabulary)
 
     def _learn(self, chunks: list[bytes]) -> None:
         """Keep for each chunk: head up to the first anchor, ids between the anchors, tail."""
@@ -95,7 +121,7 @@ class ChunkEncoder:
         for chunk in chunks:
             first = FIRST_ANCHOR.search(chunk)
             if first:
-                anchored.append((chunk, first.end() - 1, LAST_ANCHOR.match(chunk).end() - 1))
+                anchored.append((chunk, first.end(), LAST_ANCHOR.match(chunk).end()))
             else:
                 self.known[chunk] = (chunk, None, b"")
         for (chunk, first, last), ids in zip(anchored, self._encode([c for c, _, _ in anchored]), strict=True):
@@ -119,14 +145,14 @@ class ChunkEncoder:
         joins: dict[bytes, int] = {}
         plans = []
         for chunks in cut:
-            plan, open_text = [], b""
+            plan, open_text = [], []
             for chunk in chunks:
                 head, middle, tail = have[chunk]
-                open_text += head
+                open_text.append(head)
                 if middle is not None:
-                    plan += [joins.setdefault(open_text, len(joins)), middle]
-                    open_text = tail
-            plans.append([*plan, joins.setdefault(open_text, len(joins))])
+                    plan += [joins.setdefault(b"".join(open_text), len(joins)), middle]
+                    open_text = [tail]
+            plans.append([*plan, joins.setdefault(b"".join(open_text), len(joins))])
         encoded = self._encode(list(joins))
         out = []
         for plan in plans:

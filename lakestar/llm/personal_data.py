@@ -112,10 +112,15 @@ def _emails(text: str) -> list[Span]:
     return found
 
 
+def _at_most_255(digits: str) -> bool:
+    digits = digits.lstrip("0")  # there may be more of them than ``int`` takes
+    return len(digits) < 3 or (len(digits) == 3 and digits <= "255")
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Spans by plain patterns, leftmost first within a kind and without overlaps there."""
     spans = _emails(text)
-    spans += [(1, m.start(), m.end()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    spans += [(1, m.start(), m.end()) for m in IP.finditer(text) if all(_at_most_255(p) for p in m[0].split("."))]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 16:
             digits = m[0].replace(" ", "").replace("-", "")
@@ -132,7 +137,7 @@ def word_features(word: str) -> list[str]:
     size = next(name for most, name in ((0, "0"), (2, "1-2"), (3, "3"), (4, "4"), (6, "5-6"), (9, "7-9"), (12, "10-12"), (14, "13-14"), (19, "15-19"), (1 << 62, "20-")) if digits <= most)
     if not digits and "@" not in core:
         return ["plain"]
-    shape = re.sub("9+", "9", re.sub("a+", "a", re.sub("[0-9]", "9", re.sub(r"[^\W\d_]", "a", core[:80]))))
+    shape = re.sub("9+", "9", re.sub("a+", "a", re.sub("[0-9]", "9", re.sub(r"[^\W\d_]", "a", core))))
     shape = "mixed" if "9a9a" in shape or "a9a9" in shape and "@" not in shape else shape
     return [f"shape {shape}", f"digits {size}", f"shape {shape} digits {size}", "mail" if re.fullmatch(r"[^@]+@[^@]+\.[^@]+", core) else "no mail"]
 
@@ -264,9 +269,17 @@ def chains_of(text: str) -> list[tuple[int, int]]:
 
 
 def _neighbours(text: str, start: int, end: int) -> tuple[str, str]:
-    before = text[max(0, start - 40) : start].split()
-    after = text[end : end + 40].split()
-    return before[-1] if before else "", after[0] if after else ""
+    """The whole words before and after a span, or what of a word touches it."""
+    width = 40
+    while True:
+        low, high = max(0, start - width), min(len(text), end + width)
+        before, after = text[low:start].split(), text[end:high].split()
+        # A word that fills its window may go on outside.
+        if (low == 0 or len(before) > 1 or (before and text[low].isspace())) and (
+            high == len(text) or len(after) > 1 or (after and text[high - 1].isspace())
+        ):
+            return before[-1] if before else "", after[0] if after else ""
+        width *= 8
 
 
 EDGES = "\"'!?,;:*$%&#|<>[]{}."

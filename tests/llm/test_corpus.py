@@ -58,3 +58,13 @@ def test_pipeline_stages_keep_odd_rows_and_other_columns(spark):
     assert "None" in ids["mix"]
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), "").count() == 0
+
+
+def test_pipeline_stages_take_very_long_texts(spark):
+    """Made-up texts with millions of spaces, or thousands of zeros before an address."""
+    texts = ["word" + " " * 2_000_000 + "end", "address " + "0" * 5000 + ".1.1.1", "\n" * 2_000_000 + "last"]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, "").cache()
+        assert docs.count() == 3
+    assert corpus_pipeline.encode_tokens(spark, docs, "").where("size(token_ids) > 0").count() == 3

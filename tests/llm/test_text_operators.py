@@ -73,7 +73,7 @@ def test_encoding_equals_that_of_the_whole_text(chunk_bytes):
     whole = Tokenizer.from_str(vocabulary)
     coder = bpe.ChunkEncoder(vocabulary, chunk_bytes)
     dice = random.Random(7)
-    parts = ["a", "b ", " c", " ", "  ", "\n", "'s", "'re", "é", "中", "1", "!", "<|endoftext|>", "<|endo", "\t", "x y", "😀", "the word "]
+    parts = ["a", "b ", " c", " ", "  ", "\n", "'s", "'re", "é", "中", "1", "!", "<|endoftext|>", "<|endo", "\t", "x y", "😀", "the word ", "слово ", "中文", "，", "。", "か", "\u3000", "\u2003", "\xa0", " ж", "_", " ½"]
     texts = ["".join(dice.choices(parts, k=dice.randint(0, 200))) for _ in range(300)] + [t or "" for t in ODD_TEXTS]
     for text, ids in zip(texts, coder.encode([t.encode() for t in texts]), strict=True):
         expected = whole.encode(text, add_special_tokens=False).ids
@@ -81,6 +81,19 @@ def test_encoding_equals_that_of_the_whole_text(chunk_bytes):
         assert coder.decode(ids) == text == whole.decode(expected, skip_special_tokens=False)
 
 
+def test_long_stretches_without_a_word():
+    """Millions of spaces, line breaks or digits in a row, and texts that reuse chunks in other scripts."""
+    vocabulary = bpe.read_vocabulary(bpe.default_vocabulary())
+    whole, coder, dice = Tokenizer.from_str(vocabulary), bpe.ChunkEncoder(vocabulary), random.Random(2)
+    mixed = "".join(dice.choices(" \n\t\u3000\x1c", weights=[90, 90, 90, 90, 1], k=600_000))
+    texts = ["a" + " " * 2_000_000 + "b", "\n" * 2_000_000, f"x{mixed}y", "0" * 1_000_000]
+    texts += ["".join(dice.choices(letters, k=60_000)) for letters in ("абвгдежз   ,", "αβγδεζη   .", "中文字我们的人。，")]
+    for text, ids in zip(texts, coder.encode([t.encode() for t in texts]), strict=True):
+        assert ids == whole.encode(text, add_special_tokens=False).ids
+    reused = [middle is not None for chunk, (_, middle, _) in coder.known.items() if chunk.decode().strip()[:1] > "\x7f"]
+    assert sum(reused) > 0.9 * len(reused) > 100
+
+
 def test_encode_odd_texts(odd, nothing):
     found = {r["doc_id"]: r["token_ids"] for r in bpe.encode_texts(odd).collect()}
     assert found[0] == found[1] == [] and found[9] == found[10] != []
@@ -222,3 +235,9 @@ def test_mask_personal_data(spark, odd, nothing):
     assert [r["text"] for r in personal_data.mask_personal_data(df).orderBy("masked_text").collect()] == ["mail <EMAIL>, call <PHONE>!", None, ""]
     assert personal_data.find_personal_data(odd).where(F.size("personal_data") > 0).count() == 0
     assert personal_data.find_personal_data(nothing).count() == 0
+
+
+def test_numbers_with_any_count_of_zeros():
+    """Made-up addresses; Python refuses to read more than some thousand digits as a number."""
+    texts = ["0" * 5000 + ".1.1.1", "0" * 5000 + "255.0.0.00", "0" * 5000 + "256.0.0.0", "9" * 5000 + ".1.1.1", "1.2.3.256", "1.2.3.255"]
+    assert [len(personal_data.pattern_spans(t)) for t in texts] == [1, 1, 0, 0, 0, 1]
