@@ -5,7 +5,7 @@ One :class:`FeedIngest` per feed keeps, below its checkpoint folder:
 * ``stream/``  -- the file stream's checkpoint: which landing files each batch took;
 * ``columns/`` -- the stored column list (position, name, type), grown in first-seen order
   from file headers and kept between runs;
-* ``files/``   -- an audit log with one row per ingested file (name, time, columns, rows).
+* ``files/``   -- an audit log with one row per ingested file (name, columns, rows, malformed records).
 
 Each run discovers the feed's files, folds their headers into the stored column list, then
 runs a file stream with ``availableNow``: the backlog is processed and the stream stops.  A
@@ -17,8 +17,13 @@ nothing is ever overwritten or deleted.  Columns a file lacks
 are NULL; a later file with a new column widens the stored list and the table without
 rewriting earlier batches.
 
+A CSV record with more or fewer fields than its file's header never reaches the table.  It is
+kept, as the text it is in the file, in a quarantine table beside it (``<table>_malformed``), so
+for every file the rows of both add up to its records.
+
 The table and its checkpoint are one unit: a run refuses to start when only one exists,
 because a new checkpoint against an existing table would ingest every file again.
+:mod:`lakestar.streaming.repair` mends tables to which this has happened.
 """
 
 from __future__ import annotations
@@ -28,7 +33,7 @@ from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -37,12 +42,16 @@ from lakestar.sources.landing import (
     FILE_LISTING_SCHEMA,
     FILE_METADATA,
     LANDED_FILE,
+    MALFORMED_SCHEMA,
+    RAW_RECORD,
     feed_glob,
     file_columns,
     list_landed_files,
+    malformed,
     read_described_files,
     read_feed_files,
     read_headers,
+    well_formed,
 )
 from lakestar.sources.tables import VersionedTable, list_children, path_exists, rename, write_once
 
@@ -66,6 +75,7 @@ class BatchStat:
     batch_id: int
     files: int
     rows: int
+    malformed: int = 0
 
 
 @dataclass
@@ -83,6 +93,10 @@ class IngestRun:
     def rows_added(self) -> int:
         return sum(b.rows for b in self.batches)
 
+    @property
+    def records_quarantined(self) -> int:
+        return sum(b.malformed for b in self.batches)
+
 
 def fold_columns(stored: list[str], headers: list[list[str]]) -> list[str]:
     """Stored columns followed by header columns not seen before, in first-seen order."""
@@ -122,9 +136,37 @@ class FeedIngest:
 
     # ------------------------------------------------------------------ stored state
 
+    @property
+    def _progress(self) -> VersionedTable:
+        """Which stream checkpoint counts, and the table's batch number where it starts.
+
+        There is none until progress is restored after a repair.
+        """
+        return VersionedTable(self.spark, f"{self.checkpoint}/progress")
+
     @property
     def stream_checkpoint(self) -> str:
-        return f"{self.checkpoint}/stream"
+        version = self._progress.latest_version()
+        return f"{self.checkpoint}/stream" + (f"-{version}" if version else "")
+
+    def restore_progress(self, first_batch: int) -> None:
+        """Start a new stream checkpoint that knows all files of the table; its batches count from ``first_batch``.
+
+        Files are logged from what the table holds, and the new stream passes logged files over.
+        """
+        headers = self.spark.createDataFrame(
+            [(path.rsplit("/", 1)[-1], len(header)) for path, header in self._headers.items()], "file_name string, columns int"
+        )
+        of_file = F.col(f"{LANDED_FILE}.file_name").alias("file_name")
+        log = (
+            self.table_by_batch().groupBy(of_file).agg(F.count(F.lit(1)).alias("rows"))
+            .join(self.quarantine().groupBy("file_name").agg(F.count(F.lit(1)).alias("malformed")), "file_name", "left")
+            .join(headers, "file_name", "left")
+            .select(F.lit(self.prefix).alias("feed"), "file_name", "rows", "columns", F.coalesce("malformed", F.lit(0)).alias("malformed"))
+        )
+        write_once(log, f"{self.files_path}/{BATCH_COLUMN}={first_batch}", f"{self.files_path}/_attempts")
+        self._progress.commit(self.spark.createDataFrame([(first_batch + 1,)], "first_batch long"))
+        run_together([self], known_table=True)
 
     @property
     def columns_path(self) -> str:
@@ -134,6 +176,10 @@ class FeedIngest:
     def files_path(self) -> str:
         return f"{self.checkpoint}/files"
 
+    @property
+    def quarantine_path(self) -> str:
+        return f"{self.table_path}_malformed"
+
     @property
     def _column_versions(self) -> VersionedTable:
         return VersionedTable(self.spark, self.columns_path)
@@ -214,6 +260,25 @@ class FeedIngest:
         self._columns = columns
         return columns
 
+    def landed_records(self, file_names: list[str] | None = None) -> tuple[list[str], DataFrame]:
+        """Stored columns, and the records of all landed CSV files or of those named."""
+        if not self._headers or not self._columns:
+            listed = self._read_columns(list_landed_files(self.spark, self.landing, self.prefix, self.file_format))
+            self._headers = dict(listed)
+            stored = self.stored_columns()
+            self._columns = fold_columns(stored, [list(h) for _, h in listed])
+            if self._columns != stored:
+                self._store_columns(self._columns)
+        wanted = None if file_names is None else set(file_names)
+        groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
+        for path, header in self._headers.items():
+            if wanted is None or path.rsplit("/", 1)[-1] in wanted:
+                groups[header].append(path)
+        records = read_feed_files(self.spark, dict(groups), self._columns)
+        if records is None:
+            raise FileNotFoundError(f"no {feed_glob(self.prefix, self.file_format)} files in {self.landing}")
+        return self._columns, records
+
     # ------------------------------------------------------------------ micro-batch
 
     def _header_of(self, paths: list[str]) -> None:
@@ -227,6 +292,11 @@ class FeedIngest:
                 self._columns = columns
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
+        progress = self._progress.latest()
+        if progress is not None:
+            batch_id += progress.first().first_batch
+            loaded = self.file_log().where(F.col(BATCH_COLUMN) != batch_id).select("file_name")
+            batch = batch.join(loaded, F.element_at(F.split("path", "/"), -1) == F.col("file_name"), "left_anti")
         target = f"{self.table_path}/{BATCH_COLUMN}={batch_id}"
         if path_exists(self.spark, target):
             return
@@ -234,42 +304,47 @@ class FeedIngest:
         if not paths:
             return
         self._header_of(paths)
+        bad = Observation()
         if self.is_csv:
             groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
             for p in paths:
                 groups[self._headers[p]].append(p)
-            rows = read_feed_files(self.spark, dict(groups), self._columns)
+            records = read_feed_files(self.spark, dict(groups), self._columns)
+            rows = well_formed(records.observe(bad, F.count(RAW_RECORD).alias("records")))
         else:
             rows = read_described_files(self.spark, paths, self.file_format, self._columns)
         # Write the batch to a fresh attempt folder, log it, then move it into the table: the
         # table never shows a half-written batch and a replayed batch adds nothing twice.
         attempt = f"{self.table_path}/_attempts/{BATCH_COLUMN}={batch_id}-{uuid.uuid4().hex}"
         rows.write.mode("errorifexists").parquet(attempt)
-        written = self.spark.read.parquet(attempt)
-        per_file = {
-            r.file_name: r.rows
-            for r in written.groupBy(F.col(f"{LANDED_FILE}.file_name").alias("file_name"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .collect()
-        }
+        good_rows = _rows_by_file(self.spark.read.parquet(attempt))
+        bad_rows: dict[str, int] = {}
+        if self.is_csv and bad.get["records"]:  # only then are the files read once more
+            kept = f"{self.quarantine_path}/{BATCH_COLUMN}={batch_id}"
+            write_once(malformed(records, self.prefix), kept, f"{self.quarantine_path}/_attempts")
+            bad_rows = _rows_by_file(self.spark.read.parquet(kept))
         entries = []
         for p in paths:
             name = p.rsplit("/", 1)[-1]
-            entries.append((self.prefix, name, int(per_file.get(name, 0)), len(self._headers[p]), batch_id))
+            entries.append((self.prefix, name, good_rows.get(name, 0), len(self._headers[p]), bad_rows.get(name, 0), batch_id))
         log = self.spark.createDataFrame(
-            entries, "feed string, file_name string, rows bigint, columns int, batch_id bigint"
+            entries, "feed string, file_name string, rows bigint, columns int, malformed bigint, batch_id bigint"
         ).coalesce(1)
         write_once(log, f"{self.files_path}/{BATCH_COLUMN}={batch_id}", f"{self.files_path}/_attempts")
         if not path_exists(self.spark, target) and not rename(self.spark, attempt, target):
             raise RuntimeError(f"could not move {attempt} to {target}")
         if self._run is not None:
-            self._run.batches.append(BatchStat(batch_id, len(paths), sum(e[2] for e in entries)))
+            self._run.batches.append(BatchStat(batch_id, len(paths), sum(good_rows.values()), sum(bad_rows.values())))
 
     # ------------------------------------------------------------------ running
 
-    def start(self) -> StreamingQuery:
-        """Discover headers and start the stream over the current backlog."""
-        self._check_state()
+    def start(self, known_table: bool = False) -> StreamingQuery:
+        """Discover headers and start the stream over the current backlog.
+
+        ``known_table`` says that a table without a checkpoint is what the caller expects.
+        """
+        if not known_table:
+            self._check_state()
         self.discover()
         self._run = IngestRun(self.prefix)
         reader = (
@@ -306,20 +381,40 @@ class FeedIngest:
         fields = [StructField(c, StringType()) for c in self.stored_columns()]
         return StructType([*fields, StructField(LANDED_FILE, LANDED_FILE_TYPE)])
 
+    def table_by_batch(self) -> DataFrame:
+        """The bronze table with whole file metadata and the batch that each row came with."""
+        schema = self._schema_with_metadata().add(BATCH_COLUMN, "long")
+        return self.spark.read.schema(schema).parquet(self.table_path).select(schema.names)
+
+    def _schema_with_metadata(self) -> StructType:
+        whole = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in FILE_METADATA.items()))
+        return StructType([*self.schema().fields[:-1], StructField(LANDED_FILE, whole)])
+
     def table_with_file_metadata(self) -> DataFrame:
         """The bronze table whose ``landed_file`` also has path, size and block of the source file."""
-        whole = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in FILE_METADATA.items()))
-        schema = StructType([*self.schema().fields[:-1], StructField(LANDED_FILE, whole)])
+        schema = self._schema_with_metadata()
         return self.spark.read.schema(schema).parquet(self.table_path).select(schema.names)
 
+    def quarantine(self) -> DataFrame:
+        """Malformed records: feed, file_name, header_fields, record_fields, raw_record, landed_file."""
+        if not any(n.startswith(f"{BATCH_COLUMN}=") for n in list_children(self.spark, self.quarantine_path)):
+            return self.spark.createDataFrame([], MALFORMED_SCHEMA)
+        schema = StructType.fromDDL(MALFORMED_SCHEMA)
+        return self.spark.read.schema(schema).parquet(self.quarantine_path).select(schema.names)
+
     def file_log(self) -> DataFrame:
-        """One row per ingested file: feed, file_name, rows, columns, batch_id."""
-        return self.spark.read.parquet(self.files_path).select(
-            "feed", "file_name", "rows", "columns", BATCH_COLUMN
-        )
+        """One row per ingested file: feed, file_name, rows, columns, malformed, batch_id."""
+        schema = "feed string, file_name string, rows bigint, columns int, malformed bigint, batch_id bigint"
+        log = self.spark.read.schema(schema).parquet(self.files_path)
+        return log.withColumn("malformed", F.coalesce("malformed", F.lit(0)))
 
 
-def run_together(ingests: list[FeedIngest]) -> list[IngestRun]:
+def _rows_by_file(rows: DataFrame) -> dict[str, int]:
+    counts = rows.groupBy(F.col(f"{LANDED_FILE}.file_name").alias("file_name")).agg(F.count(F.lit(1)).alias("rows"))
+    return {r.file_name: r.rows for r in counts.collect()}
+
+
+def run_together(ingests: list[FeedIngest], known_table: bool = False) -> list[IngestRun]:
     """Run several feeds' ingests at once and wait for all of them.
 
     Each feed keeps its own stream and checkpoint; discovery and the streams run side by side,
@@ -327,9 +422,9 @@ def run_together(ingests: list[FeedIngest]) -> list[IngestRun]:
     """
     if len(ingests) > 1:
         with ThreadPoolExecutor(max_workers=len(ingests)) as pool:
-            queries = list(pool.map(lambda i: i.start(), ingests))
+            queries = list(pool.map(lambda i: i.start(known_table), ingests))
     else:
-        queries = [i.start() for i in ingests]
+        queries = [i.start(known_table) for i in ingests]
     errors = []
     for q in queries:
         q.awaitTermination()
@@ -340,8 +435,7 @@ def run_together(ingests: list[FeedIngest]) -> list[IngestRun]:
     return [i._run or IngestRun(i.prefix) for i in ingests]
 
 
-def read_landed_feed(spark: SparkSession, landing: str, prefix: str, file_format: str = "csv") -> DataFrame:
-    """Batch read of all of a feed's landed files, header-aware, without ingest state."""
+def _landed_records(spark: SparkSession, landing: str, prefix: str, file_format: str) -> DataFrame:
     files = list_landed_files(spark, landing, prefix, file_format)
     listed = (
         read_headers(files).join(files.select("path", "modificationTime"), "path")
@@ -355,3 +449,13 @@ def read_landed_feed(spark: SparkSession, landing: str, prefix: str, file_format
     if out is None:
         raise FileNotFoundError(f"no {feed_glob(prefix, file_format)} files in {landing}")
     return out
+
+
+def read_landed_feed(spark: SparkSession, landing: str, prefix: str, file_format: str = "csv") -> DataFrame:
+    """Batch read of all well-formed records a feed has landed, header-aware, without ingest state."""
+    return well_formed(_landed_records(spark, landing, prefix, file_format))
+
+
+def read_malformed_records(spark: SparkSession, landing: str, prefix: str, file_format: str = "csv") -> DataFrame:
+    """The records that :func:`read_landed_feed` leaves out, with their file and raw text."""
+    return malformed(_landed_records(spark, landing, prefix, file_format), prefix)
