@@ -9,6 +9,7 @@ folder renamed into place.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,7 +50,7 @@ def write_new_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_once(df: DataFrame, path: str, attempts: str) -> bool:
+def write_once(df: DataFrame, path: str, attempts: str, partition_by: Sequence[str] = ()) -> bool:
     """Write ``df`` to ``path`` unless it already exists; returns whether it was written.
 
     The rows go to a fresh folder below ``attempts`` first and are then renamed to ``path``,
@@ -60,7 +61,7 @@ def write_once(df: DataFrame, path: str, attempts: str) -> bool:
     if path_exists(spark, path):
         return False
     attempt = f"{attempts.rstrip('/')}/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(attempt)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(attempt)
     if path_exists(spark, path):
         return False
     if not rename(spark, attempt, path):

@@ -210,7 +210,7 @@ def current_orders_stream(
     reader = spark.readStream.schema(bronze_schema).option("maxFileAge", ANY_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    orders = to_silver(reader.parquet(bronze_orders_path), "orders")
+    orders = to_silver(reader.parquet(bronze_orders_path).select(bronze_schema.names), "orders")
     _finish(latest_per_key_stream(orders, "order_id", CURRENT_ORDER_PRECEDENCE, checkpoint, changes_path))
     return read_latest_state(spark, checkpoint, "order_id", orders.columns)
 
@@ -232,7 +232,7 @@ def daily_order_counts_stream(
     reader = spark.readStream.schema(bronze_schema).option("maxFileAge", ANY_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    orders = to_silver(reader.parquet(bronze_orders_path), "orders")
+    orders = to_silver(reader.parquet(bronze_orders_path).select(bronze_schema.names), "orders")
     counts = (
         orders.filter(F.col("order_purchase_timestamp").isNotNull())
         .select(F.to_date("order_purchase_timestamp").alias("purchase_date"), "order_id")
