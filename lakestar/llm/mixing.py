@@ -2,13 +2,17 @@
 
 Sources get shares of all words by their weights, but no more than a few times what they hold;
 what they cannot take goes to the others.  A source gives all its documents so many times in
-whole, and part of them once more.  For this it is dealt into blocks by a hash, in an order
-that the hash makes random: documents are taken in this order, and one that is longer than what
-the target still lacks is passed over.
+whole, and part of them once more.
+
+A hash deals a source's documents into blocks and puts the blocks in random order.  What is still
+lacking after the whole passes is drawn block by block; one that is too long is passed over.  The
+last few words come from the smallest block passed over, which is dealt into smaller blocks and
+drawn from in the same way, twice.
 
 The blocks drawn go to output shards down a tree: each node splits its blocks at random between
 two halves of its shards.  How many blocks of every source go left is then a multivariate
-hypergeometric draw, and all quotas stay exact.  A shard shuffles its own rows.
+hypergeometric draw, and all quotas stay exact.  A shard holds different blocks than the others
+and shuffles its own rows.
 """
 
 from __future__ import annotations
@@ -17,12 +21,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakestar.llm.columns import number_columns
+from lakestar.llm.hot_joins import join_groups
 from lakestar.session import cut_lineage
 
-#: Blocks of each source; tables of blocks stay small however many documents there are.
+#: Blocks of each source, and of a block that is drawn in part.
 BLOCKS = 256
-#: Documents of each source taken once more or less to come near its target.
-CORRECTIONS = 3
+#: How often a block that is too long is dealt into smaller ones.
+DEPTH = 3
+#: Blocks that one task splits between two halves of shards.
+NODE_BLOCKS = 100_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -59,91 +66,96 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), mos
     return levels.select("source", "source_size", target.alias("target"))
 
 
-def _same_source() -> Column:
-    return F.col("source").eqNullSafe(F.col("_source"))
+def _block(level: int) -> Column:
+    """The block of a document among those of its source (0), or of the block above."""
+    return F.pmod(F.shiftright("chance", 8 * level), F.lit(BLOCKS)).cast("int")
+
+
+def _draw_blocks(docs: DataFrame, lacking: DataFrame, level: int, seed: int) -> DataFrame:
+    """``lacking`` (source, left) with the blocks drawn, the one to draw from in part, and what is left then."""
+    sums = docs.groupBy("source", _block(level).alias("block")).agg(F.sum("size").alias("size"))
+    order = F.xxhash64(F.lit(seed), F.lit(level), "source", "block")
+    listed = sums.groupBy("source").agg(F.sort_array(F.collect_list(F.struct(order.alias("order"), "block", "size"))).alias("blocks"))
+    nothing = F.struct(F.col("left").alias("left"), F.array().cast("array<int>").alias("drawn"))
+    take = lambda state, b: F.when(
+        b["size"] <= state["left"],
+        F.struct((state["left"] - b["size"]).alias("left"), F.array_append(state["drawn"], b["block"]).alias("drawn")),
+    ).otherwise(state)
+    named = listed.withColumnRenamed("source", "_source")
+    drawn = lacking.join(named, F.col("source").eqNullSafe(F.col("_source"))).withColumn("state", F.aggregate("blocks", nothing, take))
+    passed_over = F.filter("blocks", lambda b: ~F.array_contains("state.drawn", b["block"]))
+    smallest = F.array_min(F.transform(passed_over, lambda b: F.struct(b["size"], b["block"])))
+    drawn = drawn.select("source", "state.left", "state.drawn", smallest.alias("open"))
+    if level + 1 == DEPTH:  # one more if the target is nearer with it than without
+        nearer = F.coalesce(F.col("open.size") < 2 * F.col("left"), F.lit(False))
+        drawn = drawn.withColumn("drawn", F.when(nearer, F.array_append("drawn", F.col("open.block"))).otherwise(F.col("drawn")))
+    return drawn.select("source", "left", "drawn", F.col("open.block").alias("open"))
 
 
-def _cuts(placed: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(_source, _cuts): where the draw of each source passes a document over, and what it lacks there.
+def deal_blocks(blocks: DataFrame, levels: int, seed: int) -> DataFrame:
+    """``blocks`` (source, block, copy) with an output ``shard`` of 2 ** ``levels``.
 
-    The draw follows ``place`` and takes every document that fits ``_rest``.  The first that no
-    longer fits makes a cut: behind it only documents that fit what is left can be taken, up to
-    the next cut.  What is left shrinks to a part of a document each time, so cuts are few.
+    A node with very many blocks is split in parts, each in two halves, so no task orders them all.
     """
-    nowhere = F.lit(None).cast(placed.schema["place"].dataType)
-    newest = wanted.select(F.col("source").alias("_source"), nowhere.alias("_at"), F.col("_rest").alias("_left"))
-    every = newest
-    before = Window.partitionBy("_source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    running = Window.partitionBy("_source").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    while True:
-        behind = F.col("_at").isNull() | (F.col("place") >= F.col("_at"))
-        fitting = placed.join(newest, _same_source()).where(behind & (F.col("size") <= F.col("_left")))
-        full = (
-            fitting.groupBy("_source", "block").agg(F.sum("size").alias("_words"), F.first("_left").alias("_left"))
-            .withColumn("_before", F.coalesce(F.sum("_words").over(before), F.lit(0)))
-            .where("_before <= _left and _before + _words > _left")
-            .select(F.col("_source").alias("_full"), F.col("block").alias("_block"), "_before")
-        )
-        newest = cut_lineage(
-            fitting.join(full, F.col("_source").eqNullSafe(F.col("_full")) & (F.col("block") == F.col("_block")))
-            .withColumn("_upto", F.col("_before") + F.sum("size").over(running))
-            .where("_upto > _left and _upto - size <= _left")
-            .select("_source", F.col("place").alias("_at"), (F.col("_left") - F.col("_upto") + F.col("size")).alias("_left"))
-        )
-        if newest.isEmpty():
-            return every.groupBy("_source").agg(F.collect_list(F.struct("_at", "_left")).alias("_cuts"))
-        every = every.union(newest)
-
-
-def _take(docs: DataFrame, targets: DataFrame, key: str, most: float) -> DataFrame:
-    """``docs`` with their block, source_size, target and ``copies`` taken."""
-    whole = F.when(F.col("source_size") > 0, F.least(F.floor(F.col("target") / F.col("source_size")), F.lit(int(most)))).otherwise(0)
-    wanted = cut_lineage(
-        targets.withColumn("_whole", whole.cast("int")).withColumn("_rest", F.col("target") - F.col("_whole") * F.col("source_size"))
-    )
-    placed = docs.withColumn("place", F.struct("block", "order", F.col(key).alias("key")))
-    cuts = _cuts(placed.where("size > 0").select("source", "size", "block", "place"), wanted)
-    given = wanted.join(cuts, _same_source()).drop("source")
-    passed = F.exists("_cuts", lambda c: (c["_at"].isNull() | (c["_at"] <= F.col("place"))) & (c["_left"] < F.col("size")))
-    # Texts without words always fit, so they are taken by the share of blocks instead.
-    in_share = F.col("block") * F.col("source_size") <= F.col("_rest") * BLOCKS
-    extra = (F.col("_whole") < most) & F.when(F.col("size") > 0, ~passed).otherwise(in_share)
-    taken = placed.join(given, _same_source()).select(
-        key, "source", "size", "block", "source_size", "target", (F.col("_whole") + extra.cast("int")).alias("copies")
-    )
-    for _ in range(CORRECTIONS):
-        taken = _correct(cut_lineage(taken), key, most)
-    return taken
-
-
-def _correct(taken: DataFrame, key: str, most: float) -> DataFrame:
-    """Take one document of each source once more, or once less, if that comes nearer its target."""
-    gaps = taken.groupBy("source").agg((F.first("target") - F.sum(F.col("size") * F.col("copies"))).alias("_gap"))
-    more, less = F.abs(F.col("_gap") - F.col("size")), F.abs(F.col("_gap") + F.col("size"))
-    change = F.when(F.col("_gap") > 0, F.when(F.col("copies") < int(most), F.struct(more.alias("off"), F.lit(1).alias("by"))))
-    change = change.otherwise(F.when(F.col("copies") > 0, F.struct(less.alias("off"), F.lit(-1).alias("by"))))
-    best = (
-        taken.join(gaps.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("_change", change)
-        .where(F.col("_change.off") < F.abs("_gap"))
-        .groupBy("source").agg(F.min(F.struct("_change.off", "_change.by", F.col(key).alias("key"))).alias("best"))
-        .select(F.col("source").alias("_source"), F.col("best.key").alias("_key"), F.col("best.by").alias("_by"))
-    )
-    same = F.col(key).eqNullSafe(F.col("_key")) & F.col("source").eqNullSafe(F.col("_source"))
-    changed = taken.join(best, same, "left")
-    return changed.withColumn("copies", F.col("copies") + F.coalesce("_by", F.lit(0))).drop("_key", "_by", "_source")
-
-
-def deal_blocks(blocks: DataFrame, levels: int, seed: int) -> DataFrame:
-    """``blocks`` (source, block, copy) with an output ``shard`` of 2 ** ``levels``."""
-    dealt = blocks.withColumn("shard", F.lit(0))
+    parts = blocks.count() // NODE_BLOCKS + 1
+    same = ["source", "block", "copy"]
+    dealt = blocks.withColumns({"shard": F.lit(0), "_part": F.pmod(F.xxhash64(F.lit(seed), *same), F.lit(parts))})
     for level in range(levels):
-        chance = F.xxhash64(F.lit(seed), F.lit(level), "source", "block", "copy")
-        node = Window.partitionBy("shard")
-        rank = F.row_number().over(node.orderBy(chance, "source", "block", "copy"))
+        chance = F.xxhash64(F.lit(seed), F.lit(level), *same)
+        node = Window.partitionBy("shard", "_part")
+        rank = F.row_number().over(node.orderBy(chance, *same))
         right = (rank * 2 > F.count("*").over(node)).cast("int")
         dealt = dealt.withColumn("_right", right).withColumn("shard", F.col("shard") * 2 + F.col("_right")).drop("_right")
-    return dealt
+    return dealt.drop("_part")
+
+
+def _draw(docs: DataFrame, weights: tuple[float, ...], most: float, levels: int, seed: int) -> DataFrame:
+    """One row per source of ``docs`` (source, chance, size): its target, and the blocks it gives to each shard.
+
+    ``whole`` passes take all blocks; one more takes ``drawn0``, of block ``open0`` only ``drawn1``, and
+    so on.  ``shards`` maps pass and block to a shard; ``documents`` counts those of the source.
+    """
+    sums = cut_lineage(docs.groupBy("source", _block(0).alias("block")).agg(F.sum("size").alias("size"), F.count("*").alias("documents")))
+    passes = F.when(F.col("source_size") > 0, F.least(F.floor(F.col("target") / F.col("source_size")), F.lit(int(most)))).otherwise(0)
+    targets = source_targets(sums, weights, most).withColumn("whole", passes.cast("int"))
+    counts = sums.groupBy(F.col("source").alias("_source")).agg(F.sum("documents").alias("documents"))
+    same = F.col("source").eqNullSafe(F.col("_source"))
+    plan = cut_lineage(targets.join(counts, same).drop("_source"))
+    # Sources at their limit lack nothing, and not even texts without words are drawn again.
+    left = F.when(F.col("whole") < most, F.floor(F.col("target") - F.col("whole") * F.col("source_size"))).otherwise(-1)
+    lacking, rest = plan.select("source", left.alias("left")), docs
+    for level in range(DEPTH):
+        found = cut_lineage(_draw_blocks(rest, lacking, level, seed))
+        named = found.select(F.col("source").alias("_source"), F.col("drawn").alias(f"drawn{level}"), F.col("open").alias(f"open{level}"))
+        plan = plan.join(named, same, "left").drop("_source")
+        lacking = found.where("left > 0 and open is not null").select("source", "left")
+        if level + 1 < DEPTH:
+            opened = plan.where(F.col(f"open{level}").isNotNull()).select("source", "documents", F.col(f"open{level}").alias("open"))
+            rest = cut_lineage(join_groups(rest, opened, ["source"], "documents").where(_block(level) == F.col("open")).select(docs.columns))
+    plan = cut_lineage(plan)
+    extra = F.array_union("drawn0", F.when(F.col("open0").isNotNull(), F.array("open0")).otherwise(F.array().cast("array<int>")))
+    blocks = F.sequence(F.lit(0), F.lit(BLOCKS - 1))
+    last = F.when(F.col("whole") < most, F.transform(extra, lambda b: F.struct((F.col("whole") + 1).alias("copy"), b.alias("block"))))
+    before = F.when(F.col("whole") > 0, F.flatten(F.transform(F.sequence(F.lit(1), F.col("whole")), lambda c: F.transform(blocks, lambda b: F.struct(c.alias("copy"), b.alias("block"))))))
+    none = F.array().cast("array<struct<copy:int,block:int>>")
+    given = plan.select("source", F.explode(F.concat(F.coalesce(before, none), F.coalesce(last, none))).alias("at")).select("source", "at.*")
+    entry = F.struct((F.col("copy") * BLOCKS + F.col("block")).alias("at"), "shard")
+    shards = deal_blocks(cut_lineage(given), levels, seed).groupBy(F.col("source").alias("_source")).agg(F.map_from_entries(F.collect_list(entry)).alias("shards"))
+    return cut_lineage(plan.join(shards, same, "left").drop("_source"))
+
+
+def _shards_of_copies(most: float) -> Column:
+    """For each time that a document is taken, the shard that its block went to."""
+    in_last = F.array_contains(f"drawn{DEPTH - 1}", _block(DEPTH - 1))
+    for level in reversed(range(DEPTH - 1)):
+        in_last = F.array_contains(f"drawn{level}", _block(level)) | ((F.col(f"open{level}") == _block(level)) & in_last)
+    copies = F.col("whole") + (F.coalesce(in_last, F.lit(False)) & (F.col("whole") < most)).cast("int")
+    shard = lambda copy: F.struct(copy.alias("copy"), F.element_at("shards", copy * BLOCKS + _block(0)).alias("shard"))
+    return F.when(copies > 0, F.transform(F.sequence(F.lit(1), copies), shard))
+
+
+def _chance(key: str, text: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), key, text)
 
 
 def mix_sources(
@@ -155,30 +167,30 @@ def mix_sources(
     Columns: ``key``, ``source``, ``size`` in words, ``source_size``, ``target`` of the source, ``copy``
     (from 1; null if the document is left out), its output ``shard`` of 2 ** ``levels`` and
     ``place``, by which a shard's rows are sorted to shuffle them.  A run with the same seed
-    gives the same mix.  Null sources are a source, null texts have size 0.  Rows of a source
-    that repeat a key, or have none, are one document with the size of them all.
+    gives the same mix.  Null sources are a source, null texts have size 0.  Rows that repeat both
+    key and text are taken together.
     """
-    chance = F.xxhash64(F.lit(seed), key)
-    sizes = df.select(key, F.col(source).alias("source"), count_words(F.col(text)).alias("size"))
-    docs = cut_lineage(sizes.groupBy(key, "source").agg(F.sum("size").alias("size")).select(
-        "*", F.pmod(chance, F.lit(BLOCKS)).cast("int").alias("block"), F.shiftright(chance, 8).alias("order"),
-    ))
-    taken = cut_lineage(_take(docs, source_targets(docs, weights, most), key, most))
-    copies = taken.withColumn("copy", F.explode_outer(F.when(F.col("copies") > 0, F.sequence(F.lit(1), F.col("copies")))))
-    drawn = deal_blocks(copies.where("copy is not null").select("source", "block", "copy").distinct(), levels, seed)
-    same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")) & (F.col("copy") == F.col("_copy"))
-    sent = drawn.select(F.col("source").alias("_source"), F.col("block").alias("_block"), F.col("copy").alias("_copy"), "shard")
-    # Blocks times copies times sources: a table of blocks, not of documents.
-    return copies.join(sent, same, "left").select(
-        key, "source", "size", "source_size", "target", "copy", "shard", F.xxhash64(F.lit(seed), key, "copy").alias("place")
-    )
+    chance = _chance(key, text, seed).alias("chance")
+    docs = cut_lineage(df.select(F.col(key).alias("key"), F.col(source).alias("source"), chance, count_words(F.col(text)).alias("size")))
+    plan = _draw(docs.drop("key"), weights, most, levels, seed)
+    drawn = join_groups(docs, plan, ["source"], "documents").withColumn("taken", F.explode_outer(_shards_of_copies(most)))
+    place = F.xxhash64("chance", "taken.copy").alias("place")
+    return drawn.select(F.col("key").alias(key), "source", "size", "source_size", "target", "taken.copy", "taken.shard", place)
 
 
-def mixed_rows(df: DataFrame, key: str = "doc_id", source: str = "source", **options) -> DataFrame:
-    """The rows of ``df``, each as often as the mix takes it, with all columns and no others."""
+def mixed_rows(
+    df: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
+    weights: tuple[float, ...] = (5, 2, 1), most: float = 3, levels: int = 4, seed: int = 17, shard_tasks: int = 16,
+) -> DataFrame:
+    """The rows of ``df``, each as often as the mix takes it, with all columns and no others.
+
+    Rows come by output shard, shuffled within each; ``shard_tasks`` tasks share a shard.
+    """
     rows, name = number_columns(df)
-    taken = mix_sources(df, key, source, **options).where("copy is not null")
-    plan = taken.groupBy(F.col(key).alias("key"), "source").agg(F.count("*").cast("int").alias("copies"))
-    same = F.col(name[key]).eqNullSafe(F.col("key")) & F.col(name[source]).eqNullSafe(F.col("source"))
-    again = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
-    return rows.join(plan, same).select(*rows.columns, again).drop("copy").toDF(*df.columns)
+    rows = rows.withColumns({"source": F.col(name[source]), "chance": _chance(name[key], name[text], seed)})
+    docs = cut_lineage(rows.select("source", "chance", count_words(F.col(name[text])).alias("size")))
+    plan = _draw(docs, weights, most, levels, seed)
+    drawn = join_groups(rows, plan, ["source"], "documents").withColumn("taken", F.explode(_shards_of_copies(most)))
+    placed = drawn.select(*name.values(), "taken.shard", F.xxhash64("chance", "taken.copy").alias("place"))
+    dealt = placed.repartition("shard", F.pmod("place", F.lit(shard_tasks))).sortWithinPartitions("shard", "place")
+    return dealt.select(*name.values()).toDF(*df.columns)

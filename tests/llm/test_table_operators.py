@@ -141,6 +141,21 @@ def test_mix_passes_over_a_document_that_does_not_fit(spark):
     assert taken == {"a": 150_000, "b": 600_000}
 
 
+def test_mixed_rows_follow_the_draw_and_lie_apart(spark):
+    """Rows without a key, repeated rows and rows taken up to three times."""
+    rows = [(None if i % 7 == 0 else i, "ab"[i % 10 == 0], "w " * (i % 30)) for i in range(3000)] + [(5000, "b", "twice w")] * 2
+    df = spark.createDataFrame(rows, "doc_id long, source string, text string").repartition(4)
+    plan = mixing.mix_sources(df, weights=(1, 9), levels=2).where("copy is not null")
+    mixed = mixing.mixed_rows(df, weights=(1, 9), levels=2, shard_tasks=1)
+    times = {(r[0], r[1]): r["n"] for r in plan.groupBy("doc_id", "source").agg(F.count("*").alias("n")).collect()}
+    found = {(r[0], r[1]): r["n"] for r in mixed.groupBy("doc_id", "source").agg(F.count("*").alias("n")).collect()}
+    assert found == times and max(n for (key, _), n in times.items() if key not in (None, 5000)) == 3
+    order = [r["doc_id"] for r in mixed.collect() if r["doc_id"]]
+    assert sum(a == b for a, b in zip(order, order[1:], strict=False)) < 10
+    by_shard = {r["shard"]: r["n"] for r in plan.groupBy("shard").agg(F.sum("size").alias("n")).collect()}
+    assert len(by_shard) == 4 and max(by_shard.values()) < 1.2 * min(by_shard.values())
+
+
 def test_each_source_splits_evenly_among_shards(spark):
     blocks = spark.range(4096).selectExpr("cast(id % 4 as string) source", "cast(id as int) block", "1 copy")
     dealt = mixing.deal_blocks(blocks, levels=3, seed=1)
