@@ -68,6 +68,16 @@ def test_current_orders_stream_is_batch_split_and_rerun_invariant(spark):
     assert {r.order_id: r.order_status for r in one.collect()}["o1"] == "delivered"
 
 
+def test_current_orders_have_no_column_of_their_batch_folders(spark):
+    work = tempfile.mkdtemp(prefix="lakestar-stream-test-")
+    bronze = land_orders(spark, f"{work}/landed")
+    bronze.where("order_id = 'o1'").write.parquet(f"{work}/bronze/batch_id=1")
+    bronze.where("order_id != 'o1'").write.parquet(f"{work}/bronze/batch_id=0")
+    current = current_orders_stream(spark, f"{work}/bronze", bronze.schema, f"{work}/ckpt")
+    assert current.columns == bronze.columns
+    assert rows(current) == rows(current_orders(to_silver(bronze, "orders")))
+
+
 def test_daily_counts_stream_counts_each_order_once_per_day(spark):
     work = tempfile.mkdtemp(prefix="lakestar-stream-test-")
     bronze = land_orders(spark, f"{work}/bronze")
