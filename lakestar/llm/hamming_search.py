@@ -4,13 +4,14 @@ A code of 64 bits is cut into segments and listed under the value of each.  A se
 its own segments, then those that differ in one bit, in two, and so on.  After the values at
 distance ``r`` every code within ``segments * (r + 1) - 1`` bits has been met, because a code
 further off in each segment is further off in all.  A query is done when its k-th best match
-lies within that bound; only the others go into the next round.
+lies within that bound; only the others go into the next round.  Queries far from everything,
+for which a round would look up more values than there are codes, are compared with all codes.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
-from math import ceil, log2
+from math import ceil, comb, log2
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,16 +19,21 @@ from pyspark.sql import functions as F
 from lakestar.session import cut_lineage
 
 BITS = 64
+#: Values looked up for one query in one round; beyond them reading all codes costs less.
+MOST_LOOKUPS = 10_000
 
 
 def sign_codes(df: DataFrame, key: str, vector: str) -> DataFrame:
     """(key, code): bit i is set if component i is positive; null vectors have no code.
 
-    Vectors may have up to 64 components; null and not-a-number components count as not positive.
+    Null and not-a-number components count as not positive.  A code has room for 64 components;
+    a longer vector ends the job with an error, as its code would be that of other vectors too.
     """
     bit = lambda x, i: F.when((x > 0) & ~F.isnan(x), F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long"))
     code = F.aggregate(F.transform(vector, bit), F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
-    return df.where(F.col(vector).isNotNull()).select(F.col(key).alias("key"), code.alias("code"))
+    too_long = F.raise_error(F.concat(F.lit(f"a code holds {BITS} components, not "), F.size(vector).cast("string"))).cast("long")
+    checked = F.when(F.size(vector) > BITS, too_long).otherwise(code)
+    return df.where(F.col(vector).isNotNull()).select(F.col(key).alias("key"), checked.alias("code"))
 
 
 def _segments(code: Column, widths: list[int]) -> list[Column]:
@@ -42,6 +48,15 @@ def _values_off(segment: int, value: Column, width: int, radius: int) -> Column:
     return F.transform(every, lambda flip: F.struct(F.lit(segment).alias("segment"), value.bitwiseXOR(flip).alias("value")))
 
 
+def _scan(open_queries: DataFrame, classes: DataFrame, wanted: int) -> DataFrame:
+    """The classes that hold the ``wanted`` nearest keys of each query, found by reading all codes."""
+    distance = F.bit_count(F.col("asked").bitwiseXOR(F.col("code")))
+    pairs = open_queries.crossJoin(classes).where(distance <= F.col("limit"))
+    order = Window.partitionBy("query").orderBy("distance", "smallest")
+    near = pairs.select("query", "code", distance.alias("distance"), F.col("keys")[0].alias("smallest"))
+    return near.withColumn("place", F.row_number().over(order)).where(F.col("place") <= wanted).select("query", "code", "distance")
+
+
 def nearest_codes(queries: DataFrame, codes: DataFrame, k: int = 10) -> DataFrame:
     """(query, rank, neighbour, distance): the ``k`` nearest of all ``codes`` for every query.
 
@@ -66,17 +81,21 @@ def nearest_codes(queries: DataFrame, codes: DataFrame, k: int = 10) -> DataFram
     answers: list[DataFrame] = []
     radius = 0
     while wanted and not open_queries.isEmpty():
-        looked = F.flatten(F.array(*[
-            _values_off(i, value, widths[i], radius) for i, value in enumerate(_segments(F.col("asked"), widths))
-        ]))
-        asks = open_queries.select("query", "asked", "limit", F.explode(looked).alias("at")).select("query", "asked", "limit", "at.*")
-        distance = F.bit_count(F.col("asked").bitwiseXOR(F.col("code")))
-        met = asks.join(index, ["segment", "value"]).where(distance <= F.col("limit")).select("query", "code", distance.alias("distance"))
+        scan = sum(comb(width, radius) for width in widths) > min(total, MOST_LOOKUPS)
+        if scan:
+            met = _scan(open_queries, classes, wanted)
+        else:
+            looked = F.flatten(F.array(*[
+                _values_off(i, value, widths[i], radius) for i, value in enumerate(_segments(F.col("asked"), widths))
+            ]))
+            asks = open_queries.select("query", "asked", "limit", F.explode(looked).alias("at")).select("query", "asked", "limit", "at.*")
+            distance = F.bit_count(F.col("asked").bitwiseXOR(F.col("code")))
+            met = asks.join(index, ["segment", "value"]).where(distance <= F.col("limit")).select("query", "code", distance.alias("distance"))
         every = met if best is None else met.union(best)
         each = every.distinct().join(classes, "code").select("query", "code", "distance", F.explode("keys").alias("neighbour"))
         order = Window.partitionBy("query").orderBy("distance", "neighbour")
         top = cut_lineage(each.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= wanted))
-        reach = count * (radius + 1) - 1
+        reach = BITS if scan else count * (radius + 1) - 1
         state = top.groupBy("query").agg(F.count("*").alias("n"), F.max("distance").alias("worst"))
         state = open_queries.join(state, "query", "left").withColumn("done", (F.col("n") == wanted) & (F.col("worst") <= reach))
         state = cut_lineage(state.select("query", "asked", F.when(F.col("n") == wanted, F.col("worst")).otherwise(BITS).alias("limit"), F.coalesce("done", F.lit(False)).alias("done")))

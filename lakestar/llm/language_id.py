@@ -146,17 +146,18 @@ class ByteLanguageModel:
 
 def fit_language_model(
     labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
-    documents: int = 150, characters: int = 2000,
+    documents: int = 150, characters: int = 2000, words_each: int = 12_000,
 ) -> ByteLanguageModel | None:
     """Train on rows whose language is known; None if no such row has a letter.
 
-    The sample is bounded: ``documents`` rows of each language, picked by a hash of their key,
-    and from each a stretch of ``characters`` at a place that the hash picks too.
+    The sample is bounded: ``documents`` keys of each language, picked by a hash, and from each a
+    stretch of ``characters`` at a place that the hash picks too.  Rows that share key and language
+    count as one document.  The network learns from ``words_each`` words of a language at most.
     """
     known = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     by_hash = Window.partitionBy(lang).orderBy("_order", key)
     picked = (
-        known.select(lang, key, F.xxhash64(F.lit("sample"), key).alias("_order"))
+        known.select(lang, key).distinct().withColumn("_order", F.xxhash64(F.lit("sample"), key))
         .withColumn("_rank", F.row_number().over(by_hash))
         .where(F.col("_rank") <= documents)
     )
@@ -165,7 +166,7 @@ def fit_language_model(
     place = (F.pmod(F.xxhash64(F.lit("place"), key), room.cast("long")) + 1).cast("int")
     rows = (
         known.where(F.col(key).isin(keys))
-        .select(lang, key, F.substring(text, place, F.lit(characters)))
+        .groupBy(lang, key).agg(F.min(F.substring(text, place, F.lit(characters))))
         .collect()
     )
     languages = sorted({row[0] for row in rows})
@@ -179,7 +180,7 @@ def fit_language_model(
     # Every language gets the same number of words, or the network would favour the frequent ones.
     rng = np.random.default_rng(3)
     counts = Counter(label for _, label in words)
-    each = min(max(counts.values()), 12_000)
+    each = min(max(counts.values()), words_each)
     by_language = {k: [w for w in words if w[1] == k] for k in counts}
     words = [rows[i] for rows in by_language.values() for i in rng.integers(len(rows), size=each)]
     model = ByteLanguageModel(languages)

@@ -37,14 +37,35 @@ NOTICES = (
     ("redistribution and use in source and binary forms", "bsd", 4),
     ("bsd 3 clause", "bsd", 1),
     ("mozilla public license", "mpl", 2),
+    ("eclipse public license", "epl", 2),
+    ("gnu free documentation license", "gfdl", 2),
+    ("isc license", "isc", 1),
+    ("with or without fee is hereby granted provided that the above copyright notice", "isc", 4),
+    ("this is free and unencumbered software released into the public domain", "unlicense", 4),
+    ("cc0", "cc0", 0),
+    ("creative commons zero", "cc0", 2),
     ("creative commons attribution", "cc-by", 2),
-    ("licensed under cc by nc", "cc-by-nc", 1),
+    ("creative commons attribution sharealike", "cc-by-sa", 3),
+    ("creative commons attribution noderivatives", "cc-by-nd", 3),
+    ("creative commons attribution noderivs", "cc-by-nd", 3),
+    ("creative commons attribution noncommercial", "cc-by-nc", 3),
+    ("creative commons attribution noncommercial sharealike", "cc-by-nc-sa", 4),
+    ("creative commons attribution noncommercial noderivatives", "cc-by-nc-nd", 4),
+    ("creative commons attribution noncommercial noderivs", "cc-by-nc-nd", 4),
+    ("cc by sa", "cc-by-sa", 0),
+    ("cc by nd", "cc-by-nd", 0),
+    ("cc by nc", "cc-by-nc", 0),
+    ("cc by nc sa", "cc-by-nc-sa", 0),
+    ("cc by nc nd", "cc-by-nc-nd", 0),
     ("licensed under cc by sa", "cc-by-sa", 1),
     ("licensed under cc by nd", "cc-by-nd", 1),
+    ("licensed under cc by nc", "cc-by-nc", 1),
+    ("licensed under cc by nc sa", "cc-by-nc-sa", 1),
+    ("licensed under cc by nc nd", "cc-by-nc-nd", 1),
 )
 
 #: Starts of notices that must be spelt right: one letter off, "mit license" is "it license".
-EXACT_STARTS = ("mit ",)
+EXACT_STARTS = ("mit ", "isc ")
 
 #: Letters A-Z become small, digits and bytes of other characters stay, the rest are spaces.
 _WORD_BYTES = bytes(
@@ -79,16 +100,23 @@ def _pattern(notice: str, errors: int) -> regex.Pattern:
 
 
 def _best(found: dict) -> dict:
-    """Without the notices that overlap one with fewer errors, or as many in a longer stretch."""
+    """Without the notices that overlap a better one.
+
+    A notice that goes on where another ends is better, as the further words restrict the
+    license; of others, the one with fewer errors, or as many in a longer stretch.
+    """
     kept: list[tuple] = []
     for place in sorted(p for p in found if not p[3]):
-        rank = (found[place][0], place[0] - place[1])
-        if kept and place[0] < kept[-1][0][1] - 1:
-            if rank < kept[-1][1]:
-                kept[-1] = (place, rank)
-        else:
-            kept.append((place, rank))
-    return {p: found[p] for p in found if p[3]} | {p: found[p] for p, _ in kept}
+        wrong, notice = found[place]
+        rank = (wrong, place[0] - place[1])
+        if not kept or place[0] >= kept[-1][0][1] - 1:
+            kept.append((place, rank, notice))
+            continue
+        _, other_rank, other = kept[-1]
+        longer = notice.startswith(f"{other} ")
+        if longer or (rank < other_rank and not other.startswith(f"{notice} ")):
+            kept[-1] = (place, rank, notice)
+    return {p: found[p] for p in found if p[3]} | {p: found[p] for p, *_ in kept}
 
 
 class NoticeScanner:
@@ -119,21 +147,20 @@ class NoticeScanner:
             begin = end - length + 1
             for number, place, label in uses:
                 if number is None:
-                    found[begin, end, label, True] = (0, 1.0)
+                    found[begin, end, label, True] = (0, "")
                     continue
                 notice, label, errors, pattern = self.notices[number]
                 start = max(begin - place - errors - 1, beyond[number], 0)
                 match = pattern.search(joined, start, begin - place + len(notice) + errors + 1)
                 if match:
-                    wrong = sum(match.fuzzy_counts)
-                    found[match.start(), match.end(), label, False] = (wrong, 1 - wrong / len(notice))
+                    found[match.start(), match.end(), label, False] = (sum(match.fuzzy_counts), notice)
                     beyond[number] = match.end()
         matches, at, word = [], 0, 0
-        for (begin, end, label, exact), (wrong, similarity) in sorted(_best(found).items()):
+        for (begin, end, label, exact), (wrong, notice) in sorted(_best(found).items()):
             word += joined.count(" ", at, begin)
             at = begin
             last = word + joined.count(" ", begin + 1, end)
-            matches.append(Match(label, word, last, wrong, similarity, exact))
+            matches.append(Match(label, word, last, wrong, 1 - wrong / max(len(notice), 1), exact))
         return len(words), matches
 
 

@@ -11,8 +11,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakestar.llm.columns import number_columns
+
 #: Parts of a shard that are numbered on their own.
 SLOT_PARTS = 1024
+#: Columns that take the place of any of the same name.
+ADDED = ("shard", "grown_shard", "slot")
 
 
 def jump(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -47,21 +51,19 @@ def assign_shards(df: DataFrame, key: str, shards: int) -> DataFrame:
     orders a whole shard: rows are numbered within parts of it, and each part starts where the
     counts of those before it end.  Rows with one key share a shard and have different slots.
     """
-    part = F.pmod(F.xxhash64(F.lit("slot"), key), F.lit(SLOT_PARTS))
-    placed = df.drop("shard", "grown_shard", "slot").withColumns(
-        {"shard": shard_of(F.col(key), shards), "grown_shard": shard_of(F.col(key), shards + 1), "_part": part}
-    )
-    sizes = df.select(shard_of(F.col(key), shards).alias("shard"), part.alias("_part")).groupBy("shard", "_part").count()
-    before = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("shard", "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
-    within = F.row_number().over(Window.partitionBy("shard", "_part").orderBy(key)) - 1
+    rows, name = number_columns(df)
+    kept = [c for c in df.columns if c not in ADDED]
+    by = F.col(name[key])
+    part = F.pmod(F.xxhash64(F.lit("slot"), by), F.lit(SLOT_PARTS)).alias("part")
+    placed = rows.select("*", shard_of(by, shards).alias("shard"), shard_of(by, shards + 1).alias("grown_shard"), part)
+    sizes = rows.select(shard_of(by, shards).alias("shard"), part).groupBy("shard", "part").agg(F.count("*").alias("size"))
+    before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("shard", "part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
+    within = F.row_number().over(Window.partitionBy("shard", "part").orderBy(by)) - 1
     # At most shards x SLOT_PARTS rows, whatever the size of the table.
-    return (
-        placed.withColumn("_within", within)
-        .join(F.broadcast(starts), ["shard", "_part"])
-        .withColumn("slot", F.col("_start") + F.col("_within"))
-        .drop("_part", "_start", "_within")
-    )
+    numbered = placed.withColumn("within", within).join(F.broadcast(starts), ["shard", "part"])
+    slot = (F.col("start") + F.col("within")).alias("slot")
+    return numbered.select(*[name[c] for c in kept], "shard", "grown_shard", slot).toDF(*kept, *ADDED)
 
 
 def write_shards(df: DataFrame, key: str, shards: int, path: str) -> None:

@@ -71,6 +71,30 @@ def test_nearest_codes_equal_a_full_search(spark):
     assert hamming_search.nearest_codes(few, few.limit(0)).count() == 0
 
 
+def test_far_queries_equal_a_full_search(spark, monkeypatch):
+    """Codes of two dense groups, and queries between them that few lookups can answer."""
+    dice = random.Random(5)
+    near = lambda centre: centre ^ sum(1 << b for b in dice.sample(range(63), 3))
+    codes = [near(0) for _ in range(200)] + [near((1 << 63) - 1) for _ in range(200)]
+    asked = [dice.getrandbits(63) for _ in range(6)]
+    table = spark.createDataFrame(list(enumerate(codes)), "key long, code long")
+    queries = spark.createDataFrame(list(enumerate(asked)), "key long, code long")
+    for most in (hamming_search.MOST_LOOKUPS, 0):
+        monkeypatch.setattr(hamming_search, "MOST_LOOKUPS", most)
+        found = {(r["query"], r["rank"]): (r["distance"], r["neighbour"]) for r in hamming_search.nearest_codes(queries, table, k=5).collect()}
+        assert found == {
+            (query, rank): best for query, code in enumerate(asked)
+            for rank, best in enumerate(sorted(((code ^ c).bit_count(), i) for i, c in enumerate(codes))[:5], 1)
+        }
+
+
+def test_vectors_too_long_for_a_code_are_refused(spark):
+    df = spark.createDataFrame([(1, [1.0] * 64), (2, None)], "id long, vector array<double>")
+    assert [tuple(r) for r in hamming_search.sign_codes(df, "id", "vector").collect()] == [(1, -1)]
+    with pytest.raises(Exception, match="64 components, not 65"):
+        hamming_search.sign_codes(df.selectExpr("id", "array_append(vector, 1D) vector"), "id", "vector").collect()
+
+
 def test_conversations_can_be_read_back(spark):
     """Made-up turns that hold the template's own marks, backslashes and nothing at all."""
     dice = random.Random(6)
@@ -183,6 +207,18 @@ def test_slots_have_no_gaps(spark):
     assert sharding.assign_shards(df.limit(0), "key", 5).count() == 0
 
 
+def test_shards_leave_other_columns_alone(spark):
+    """Column names that an operator might use itself, one with a dot, and repeated keys."""
+    df = spark.createDataFrame([(i % 40, i, -i, "x", i) for i in range(90)], ["a.key", "_part", "_start", "shard", "count"])
+    placed = sharding.assign_shards(df, "a.key", 3)
+    assert placed.columns == ["a.key", "_part", "_start", "count", "shard", "grown_shard", "slot"]
+    rows = [tuple(r) for r in placed.collect()]
+    assert sorted(r[:4] for r in rows) == sorted((i % 40, i, -i, i) for i in range(90))
+    keys = np.array([r[0] for r in df.selectExpr("xxhash64(`a.key`)").collect()])
+    expected = dict(zip((i % 40 for i in range(90)), zip(sharding.jump(keys, 3), sharding.jump(keys, 4), strict=True), strict=True))
+    assert all(r[4:6] == expected[r[0]] for r in rows)
+
+
 def test_written_shards_keep_all_rows(spark, tmp_path):
     df = spark.range(200).withColumnRenamed("id", "key")
     sharding.write_shards(df, "key", 3, str(tmp_path / "shards"))

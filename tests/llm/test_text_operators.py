@@ -191,6 +191,45 @@ def test_misspelt_notices():
     assert scan(None) == scan("") == (0, [])
 
 
+def test_each_license_has_its_own_label():
+    scan = licenses.NoticeScanner().scan
+    labels = lambda text: {m.label for m in scan(text)[1] if not m.exact_phrase}
+    long = "This work is under a Creative Commons Attribution{} 4.0 International License."
+    variants = {
+        "cc-by": ["", ""], "cc-by-sa": ["-ShareAlike", "-SA"], "cc-by-nd": ["-NoDerivatives", "-ND"],
+        "cc-by-nc": ["-NonCommercial", "-NC"], "cc-by-nc-sa": ["-NonCommercial-ShareAlike", "-NC-SA"],
+        "cc-by-nc-nd": ["-NonCommercial-NoDerivatives", "-NC-ND"],
+    }
+    for label, (words, letters) in variants.items():
+        assert labels(long.format(words)) == {label}
+        assert labels(long.format(words.replace("Non", "Non-").replace("mm", "m"))) == {label}
+        for text in (f"Published as CC BY{letters} 4.0", f"Licensed under CC BY{letters}.", f"Licenced under CC BY{letters}, 2019"):
+            assert labels(text) == ({label} if letters else set())
+            assert "cc-by" in {m.label for m in scan(text)[1]}
+    assert labels("Creative Commons Attribution-NonCommercial-NoDerivs 3.0") == {"cc-by-nc-nd"}
+    assert labels("under the ISC License") == {"isc"} and labels("a disc license, this license") == set()
+    assert labels("CC0 1.0 Universal") == labels("Creative Commons Zero") == {"cc0"}
+    assert labels("the Eclipse Public Licence v2.0") == {"epl"}
+    assert labels("GNU Free Documentation License") == {"gfdl"}
+
+
+def test_notices_equal_a_plain_search():
+    """Whole texts of random words and misspelt notices, each notice looked for at every place."""
+    dice = random.Random(4)
+    scanner = licenses.NoticeScanner(phrases={}, notices=licenses.NOTICES)
+    for _ in range(150):
+        parts = []
+        for _ in range(dice.randint(1, 5)):
+            notice = list(dice.choice(licenses.NOTICES)[0])
+            for _ in range(dice.randint(0, 3)):
+                notice[dice.randrange(len(notice))] = dice.choice("abcdefgh")
+            parts += ["".join(notice), *dice.choices(["one", "the", "license", "under", "public", "cc"], k=dice.randint(3, 9))]
+        text = " ".join(parts)
+        found = {m.label for m in scanner.scan(text)[1]}
+        plain = {label for _, label, _, pattern in scanner.notices if pattern.search(f" {text} ")}
+        assert found <= plain and bool(found) == bool(plain)
+
+
 PLAIN = [
     ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
     ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
