@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakestar.plans import cities, forecast, history, marts, operations, publishing, quality, restatements, silver
+from lakestar.plans import changes, cities, cube, forecast, history, marts, operations, publishing, quality, restatements, silver
 from lakestar.plans.delivery_estimate import delivery_time_prediction as predict_delivery_time
 from lakestar.plans.gold import GOLD_TABLES, Star, star_from_folder, surviving_seller_rows
 from lakestar.plans.lifecycle import build_fct_order_lifecycle
@@ -452,3 +452,22 @@ def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue of past months after each landing month that changed it."""
     tables = _star(spark, folder).silver
     return restatements.revenue_restatements(tables.orders, tables.order_items)
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Item sales by every subset of month, customer state, seller state and category, stored."""
+    return cube.build_sales_cube(_star(spark, folder), new_work_dir(spark, "cube"))
+
+
+def item_fact_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Signed changes of the item fact by landing month, stored, and monthly revenue kept up from them."""
+    root = new_work_dir(spark, "item_fact_changes")
+    feed = changes.ChangeFeed(spark, root)
+    feed.publish(changes.item_fact_changes(_star(spark, folder)))
+    changes.follow_monthly_revenue(feed, VersionedTable(spark, f"{root}/monthly_revenue"))
+    return feed.read()
+
+
+def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Each seller's sales, cancellations, late handovers and reviews by purchase month."""
+    return operations.seller_scorecard(_star(spark, folder).silver)

@@ -273,3 +273,39 @@ def seller_delivery_performance(silver: Silver, star: Star) -> DataFrame:
         .withColumn("late_share", F.col("late_orders") / F.col("orders"))
     )
 
+
+def seller_scorecard(silver: Silver) -> DataFrame:
+    """Sales, cancellations, late handovers to the carrier and reviews by seller and purchase month.
+
+    Items are summed by seller and order first.  Then every order is one row for each of its
+    sellers, so orders are counted without a distinct count and a review once for each seller.
+    """
+    orders = current_orders(silver.orders).where(F.col("order_purchase_timestamp").isNotNull()).select(
+        "order_id", "order_status", F.trunc("order_purchase_timestamp", "month").alias("purchase_month"),
+        F.col("order_delivered_carrier_date").alias("handed_over_at"),
+    )
+    limit = parse_timestamp("shipping_limit_date")
+    by_order = (
+        silver.order_items.where(F.col("seller_id").isNotNull()).join(orders, "order_id")
+        .groupBy("order_id", "seller_id", "purchase_month", "order_status")
+        .agg(
+            F.count(F.lit(1)).alias("items"),
+            F.sum("price").alias("revenue"),
+            F.count_if(F.col("handed_over_at").isNotNull() & limit.isNotNull()).alias("handed_over"),
+            F.count_if(F.col("handed_over_at") > limit).alias("late_handovers"),
+        )
+    )
+    reviews = silver.order_reviews.groupBy("order_id").agg(
+        F.count("review_score").alias("reviews"), F.sum("review_score").alias("score")
+    )
+    scored = by_order.join(reviews, "order_id", "left")
+    return scored.groupBy("seller_id", "purchase_month").agg(
+        F.sum("items").alias("items"),
+        F.sum("revenue").cast("decimal(22,2)").alias("revenue"),
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("order_status") == "canceled").alias("canceled_orders"),
+        F.sum("handed_over").alias("handed_over"),
+        F.sum("late_handovers").alias("late_handovers"),
+        F.coalesce(F.sum("reviews"), F.lit(0)).alias("reviews"),
+        (F.sum("score") / F.nullif(F.sum("reviews"), F.lit(0))).alias("avg_score"),
+    )
