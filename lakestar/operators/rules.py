@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 DROP = "drop"
@@ -56,7 +56,9 @@ def warn_rules(rules: Sequence[Rule]) -> list[Rule]:
     return [r for r in rules if r.action == WARN]
 
 
-def apply_rules(df: DataFrame, rules: Sequence[Rule], metrics_name: str | None = None) -> DataFrame:
+def apply_rules(
+    df: DataFrame, rules: Sequence[Rule], metrics_name: str | tuple[Observation, Observation] | None = None
+) -> DataFrame:
     """Keep rows passing every drop rule.
 
     With ``metrics_name`` each run (a batch action or a stream micro-batch) reports, without
@@ -64,13 +66,16 @@ def apply_rules(df: DataFrame, rules: Sequence[Rule], metrics_name: str | None =
 
     * under ``metrics_name``: input rows and the failures of every rule, before the filter;
     * under ``<metrics_name>_kept``: kept rows and, for each warn rule, kept rows failing it.
+
+    Two observations in place of the name receive these counts of a batch action directly.
     """
+    before, after = (metrics_name, f"{metrics_name}_kept") if isinstance(metrics_name, str) else metrics_name or (None, None)
     if metrics_name:
-        df = df.observe(metrics_name, *rule_metrics(rules))
+        df = df.observe(before, *rule_metrics(rules))
     kept = df.filter(all_drop_rules_pass(rules)) if drop_rules(rules) else df
     if metrics_name:
         kept = kept.observe(
-            f"{metrics_name}_kept",
+            after,
             F.count(F.lit(1)).alias("kept_rows"),
             *[F.count_if(r.fails()).alias(r.name) for r in warn_rules(rules)],
         )

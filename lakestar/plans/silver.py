@@ -13,7 +13,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.functions.casts import parse_as, parse_int
@@ -159,8 +159,10 @@ def typed(bronze: DataFrame, spec: SilverSpec) -> DataFrame:
     return bronze.withColumns({c: parse_as(F.col(c), t) for c, t in spec.casts.items()})
 
 
-def to_silver(bronze: DataFrame, table: str, metrics_name: str | None = None) -> DataFrame:
-    """The silver rows of ``table`` from its bronze rows (batch or streaming frame)."""
+def to_silver(
+    bronze: DataFrame, table: str, metrics_name: str | tuple[Observation, Observation] | None = None
+) -> DataFrame:
+    """The silver rows of ``table`` from its bronze rows; :func:`apply_rules` tells what is counted."""
     spec = silver_spec(table)
     return apply_rules(typed(bronze, spec), spec.rules, metrics_name)
 

@@ -9,7 +9,7 @@ folder renamed into place.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,18 +50,23 @@ def write_new_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_once(df: DataFrame, path: str, attempts: str, partition_by: Sequence[str] = ()) -> bool:
+def write_once(
+    df: DataFrame, path: str, attempts: str, partition_by: Sequence[str] = (), written: Callable[[], None] | None = None
+) -> bool:
     """Write ``df`` to ``path`` unless it already exists; returns whether it was written.
 
     The rows go to a fresh folder below ``attempts`` first and are then renamed to ``path``,
     so readers of ``path``'s parent never see a half-written folder and a retried attempt
-    never deletes anything: a failed attempt only leaves an unused folder behind.
+    never deletes anything: a failed attempt only leaves an unused folder behind.  ``written`` is
+    called between the two, to store what must be there once readers see the rows.
     """
     spark = df.sparkSession
     if path_exists(spark, path):
         return False
     attempt = f"{attempts.rstrip('/')}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").partitionBy(*partition_by).parquet(attempt)
+    if written:
+        written()
     if path_exists(spark, path):
         return False
     if not rename(spark, attempt, path):

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -20,12 +20,12 @@ from lakestar.plans.silver import silver_spec, to_silver
 from lakestar.sources.tables import write_once
 from lakestar.streaming.ingest import ANY_FILE_AGE
 
-PROGRESS_KEPT = "spark.sql.streaming.numRecentProgressUpdates"
+COUNTS_SCHEMA = "measure string, rule string, rows bigint"
 
 
 @dataclass
 class StreamRun:
-    """Counts observed during one run of a silver stream."""
+    """What one run of a silver stream has read, kept and counted."""
 
     table: str
     input_rows: int = 0
@@ -33,6 +33,13 @@ class StreamRun:
     failures: dict[str, int] = field(default_factory=dict)
     warnings: dict[str, int] = field(default_factory=dict)
 
+    def add(self, batch: StreamRun) -> None:
+        self.input_rows += batch.input_rows
+        self.rows_added += batch.rows_added
+        for total, more in ((self.failures, batch.failures), (self.warnings, batch.warnings)):
+            for rule, n in more.items():
+                total[rule] = total.get(rule, 0) + n
+
 
 def _finish(query: StreamingQuery) -> None:
     query.awaitTermination()
@@ -50,17 +57,24 @@ class SilverStream:
     silver_path: str
     checkpoint: str
     max_files_per_trigger: int | None = None
+    #: Folder of the rule counts of every batch; several tables may share it.
     metrics_path: str | None = None
     #: Name pattern of the bronze files where ``bronze_path`` holds other tables' files too.
     file_glob: str | None = None
 
+    @property
+    def counts_path(self) -> str:
+        return self.metrics_path or f"{self.silver_path}_rule_counts"
+
 
-def start_silver(spark: SparkSession, s: SilverStream) -> StreamingQuery:
+def start_silver(spark: SparkSession, s: SilverStream, run: StreamRun | None = None) -> StreamingQuery:
     """Start the stream appending the silver rows of new bronze files to the silver table.
 
-    The silver transform is the batch one, applied to a stream.  Input rows and per-rule
-    failures are observed before the filter and kept rows after it; both arrive with each
-    micro-batch's progress report, so counting costs no extra pass.
+    The silver transform is the batch one, applied to each micro-batch.  Input rows and per-rule
+    failures are observed before the filter and kept rows after it, so counting costs no extra
+    pass.  A batch's counts are stored under its number before its rows join the table: whenever
+    a run stops, the table's rows and the stored counts tell of the same batches once the next
+    run has caught up.  ``run`` adds up what this run has done.
     """
     reader = spark.readStream.schema(s.bronze_schema).option("maxFileAge", ANY_FILE_AGE)
     if s.file_glob:
@@ -69,66 +83,56 @@ def start_silver(spark: SparkSession, s: SilverStream) -> StreamingQuery:
         reader = reader.option("maxFilesPerTrigger", str(s.max_files_per_trigger))
     # The folders that bronze batches lie in would add a column of their own.
     source = reader.parquet(s.bronze_path).select(s.bronze_schema.names)
-    silver = to_silver(source, s.table, metrics_name=f"rules_{s.table}")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        read, kept = Observation(), Observation()
+        counted = StreamRun(s.table)
+
+        def store_counts() -> None:
+            counted.failures, counted.warnings = dict(read.get), dict(kept.get)
+            counted.input_rows, counted.rows_added = counted.failures.pop("input_rows"), counted.warnings.pop("kept_rows")
+            rows = [("input", "rows", counted.input_rows), ("kept", "rows", counted.rows_added)]
+            rows += [("drop_or_warn", rule, n) for rule, n in counted.failures.items()]
+            rows += [("warn_kept", rule, n) for rule, n in counted.warnings.items()]
+            folder = f"{s.counts_path}/silver_table={s.table}/batch_id={batch_id}"
+            write_once(spark.createDataFrame(rows, COUNTS_SCHEMA).coalesce(1), folder, f"{s.counts_path}/_attempts")
+
+        rows = to_silver(batch, s.table, (read, kept))
+        added = write_once(rows, f"{s.silver_path}/batch_id={batch_id}", f"{s.silver_path}/_attempts", written=store_counts)
+        if added and run is not None:
+            run.add(counted)
+
     return (
-        silver.writeStream.format("parquet")
+        source.writeStream.foreachBatch(add)
         .option("checkpointLocation", s.checkpoint)
         .trigger(availableNow=True)
         .queryName(f"silver_{s.table}")
-        .start(s.silver_path)
+        .start()
     )
 
 
-def _collect_run(s: SilverStream, query: StreamingQuery) -> StreamRun:
-    run = StreamRun(s.table)
-    spec = silver_spec(s.table)
-    metrics, kept = f"rules_{s.table}", f"rules_{s.table}_kept"
-    for progress in query.recentProgress:
-        observed = progress.observedMetrics or {}
-        if kept in observed:
-            k = observed[kept]
-            run.rows_added += int(k["kept_rows"] or 0)
-            for r in spec.rules:
-                if r.action == "warn":
-                    run.warnings[r.name] = run.warnings.get(r.name, 0) + int(k[r.name] or 0)
-        if metrics in observed:
-            m = observed[metrics]
-            run.input_rows += int(m["input_rows"] or 0)
-            for r in spec.rules:
-                run.failures[r.name] = run.failures.get(r.name, 0) + int(m[r.name] or 0)
-    return run
-
-
-def record_run(spark: SparkSession, run: StreamRun, path: str, run_id: str) -> None:
-    """Append one run's counts to the rule-count log at ``path`` (one row per rule)."""
-    rows = [(run_id, run.table, "input", "rows", run.input_rows), (run_id, run.table, "kept", "rows", run.rows_added)]
-    rows += [(run_id, run.table, "drop_or_warn", rule, n) for rule, n in run.failures.items()]
-    rows += [(run_id, run.table, "warn_kept", rule, n) for rule, n in run.warnings.items()]
-    schema = "run_id string, silver_table string, measure string, rule string, rows bigint"
-    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
+def rule_counts(spark: SparkSession, counts_path: str) -> DataFrame:
+    """Rows read and kept and failures of each rule, over all batches ever added.
+
+    Columns: silver_table, measure (``input``, ``kept``, ``drop_or_warn`` for all failures of a rule,
+    ``warn_kept`` for those of kept rows), rule, rows.
+    """
+    counts = spark.read.schema(f"{COUNTS_SCHEMA}, silver_table string, batch_id bigint").parquet(counts_path)
+    return counts.groupBy("silver_table", "measure", "rule").agg(F.sum("rows").alias("rows"))
 
 
 def refresh_silver_tables(spark: SparkSession, streams: Sequence[SilverStream]) -> dict[str, StreamRun]:
     """Run the silver streams side by side until each has caught up; counts per table."""
-    # Counts are added up from the progress of all batches of the run, not of the last hundred.
-    kept = spark.conf.get(PROGRESS_KEPT)
-    spark.conf.set(PROGRESS_KEPT, "1000000")
-    queries = [(s, start_silver(spark, s)) for s in streams]
-    spark.conf.set(PROGRESS_KEPT, kept)
-    for _, q in queries:
-        _finish(q)
-    runs = {}
-    for s, q in queries:
-        runs[s.table] = _collect_run(s, q)
-        if s.metrics_path:
-            record_run(spark, runs[s.table], s.metrics_path, str(q.runId))
+    runs = {s.table: StreamRun(s.table) for s in streams}
+    for query in [start_silver(spark, s, runs[s.table]) for s in streams]:
+        _finish(query)
     return runs
 
 
 def read_silver(spark: SparkSession, table: str, bronze_schema: StructType, silver_path: str) -> DataFrame:
     """A stored silver table with all columns that its bronze table has now; older files lack some."""
     schema = to_silver(spark.createDataFrame([], bronze_schema), table).schema
-    return spark.read.schema(schema).parquet(silver_path)
+    return spark.read.schema(schema).parquet(silver_path).select(schema.names)
 
 
 def refresh_silver(

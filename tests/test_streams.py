@@ -7,9 +7,11 @@ import os
 import tempfile
 from collections import Counter
 
+import pytest
+
 from lakestar.plans.operations import current_orders, daily_order_counts
 from lakestar.plans.silver import to_silver
-from lakestar.streaming.tables import current_orders_stream, daily_order_counts_stream, refresh_silver
+from lakestar.streaming.tables import current_orders_stream, daily_order_counts_stream, refresh_silver, rule_counts
 
 SCHEMA = (
     "order_id string, customer_id string, order_status string, order_purchase_timestamp string, "
@@ -95,3 +97,37 @@ def test_silver_stream_counts_rules_and_adds_nothing_on_rerun(spark):
     second = refresh_silver(spark, "orders", f"{work}/bronze/part*", bronze.schema, f"{work}/silver", f"{work}/ckpt")
     assert (second.input_rows, second.rows_added) == (0, 0)
     assert spark.read.parquet(f"{work}/silver").count() == 6
+
+
+@pytest.mark.parametrize("stopped_at", ["counts", "rows", "commit"])
+def test_rule_counts_are_complete_after_a_stopped_run(spark, monkeypatch, stopped_at):
+    """The second of three batches stops before its counts, before its rows, or just after them."""
+    from lakestar.sources import tables
+
+    work = tempfile.mkdtemp(prefix="lakestar-stream-test-")
+    bronze = land_orders(spark, f"{work}/bronze")
+    run = lambda: refresh_silver(spark, "orders", f"{work}/bronze/part*", bronze.schema, f"{work}/silver", f"{work}/ckpt", 1)
+    move = tables.rename
+
+    def stop(session, source, target):
+        of_counts = "rule_counts" in target
+        second = target.endswith("batch_id=1")
+        if second and of_counts == (stopped_at == "counts") and stopped_at != "commit":
+            raise RuntimeError("stopped by the test")
+        moved = move(session, source, target)
+        if second and not of_counts:
+            raise RuntimeError("stopped by the test")
+        return moved
+
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "rename", stop)
+        with pytest.raises(Exception, match="stopped by the test"):
+            run()
+    run()
+    counts = {(r.measure, r.rule): r.rows for r in rule_counts(spark, f"{work}/silver_rule_counts").collect()}
+    assert counts == {
+        ("input", "rows"): 8, ("kept", "rows"): 6,
+        ("drop_or_warn", "order_id_not_null"): 1, ("drop_or_warn", "customer_id_not_null"): 0, ("drop_or_warn", "order_status_valid"): 1,
+    }
+    stored = spark.read.schema(bronze.schema).parquet(f"{work}/silver").select("order_id")
+    assert rows(stored) == rows(to_silver(bronze, "orders").select("order_id"))
