@@ -110,6 +110,31 @@ def test_scd2_cases(spark):
         scd2_merge(h1, _src(spark, [("move", "1", "a", "SP"), ("move", "2", "b", "SP")]), "customer_unique_id", COLS, TRACKED, t2)
 
 
+def test_scd2_reads_its_source_once_and_keeps_null_keys(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            read.add(len(rows))
+            yield rows
+
+    def source(*rows):
+        frame = _src(spark, rows)
+        return frame.mapInPandas(counted, frame.schema)
+
+    t1, t2 = dt.datetime(2018, 1, 1, tzinfo=UTC), dt.datetime(2019, 1, 1, tzinfo=UTC)
+    h1 = scd2_merge(None, source((None, "1", "a", "SP"), ("same", "1", None, "SP")), COLS[0], COLS, TRACKED, t1)
+    assert h1.count() == 2 and read.value == 2
+    # The text moves from one tracked column to the other.
+    h2 = scd2_merge(h1, source((None, "1", "b", "SP"), ("same", "1", "SP", None)), COLS[0], COLS, TRACKED, t2)
+    assert Counter((r[0], r.customer_city, r.valid_to is None) for r in h2.collect()) == Counter(
+        [(None, "a", False), (None, "b", True), ("same", None, False), ("same", "SP", True)]
+    )
+    assert read.value == 4
+    with pytest.raises(DuplicateSourceKeyError):  # repeated, though nothing changed
+        scd2_merge(h2, source((None, "1", "b", "SP"), (None, "1", "b", "SP")), COLS[0], COLS, TRACKED, t2)
+
+
 def test_checks_treat_null_as_passing_except_not_null(spark):
     df = spark.createDataFrame([("a", "SP", "k1"), ("a", "sp", None), (None, None, "zz")], "u string, s string, fk string")
     parent = spark.createDataFrame([("k1",)], "pk string")

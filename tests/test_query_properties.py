@@ -119,7 +119,7 @@ def test_history_has_one_open_version_and_no_overlaps(spark, small_folder):
 def test_monthly_replay_equals_run_by_run_snapshots(spark, tiny_folder):
     s = silver_from_folder(spark, tiny_folder)
     closed_form = history.replay_history(s.customers, history.MONTHLY_RUN_TIMES)
-    iterative = history.snapshot_history(spark, s, history.MONTHLY_RUN_TIMES, "replay_test", validate_source=False)
+    iterative = history.snapshot_history(spark, s, history.MONTHLY_RUN_TIMES, "replay_test")
     assert Counter(tuple(r) for r in closed_form.collect()) == Counter(tuple(r) for r in iterative.collect())
 
 
