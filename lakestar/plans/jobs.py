@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakestar.plans import changes, cities, cube, forecast, history, marts, operations, publishing, quality, restatements, silver
+from lakestar.plans import changes, cities, cube, forecast, history, hubs, marts, operations, publishing, quality, restatements, silver
 from lakestar.plans.delivery_estimate import delivery_time_prediction as predict_delivery_time
 from lakestar.plans.gold import GOLD_TABLES, Star, star_from_folder, surviving_seller_rows
 from lakestar.plans.lifecycle import build_fct_order_lifecycle
@@ -471,3 +471,9 @@ def item_fact_change_feed(spark: SparkSession, folder: str) -> DataFrame:
 def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Each seller's sales, cancellations, late handovers and reviews by purchase month."""
     return operations.seller_scorecard(_star(spark, folder).silver)
+
+
+def distribution_hubs(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten places for distribution centres, with the orders nearest to each and their mean distance."""
+    star = _star(spark, folder)
+    return hubs.distribution_hubs(hubs.order_places(star.silver, star.dim_customer))
