@@ -7,11 +7,11 @@ One :class:`FeedIngest` per feed keeps, below its checkpoint folder:
   from file headers and kept between runs;
 * ``files/``   -- an audit log with one row per ingested file (name, columns, rows, malformed records).
 
-Each run discovers the feed's files, folds their headers into the stored column list, then
-runs a file stream with ``availableNow``: the backlog is processed and the stream stops.  A
-micro-batch receives only file paths; it reads those files grouped by header, binding each
-value to the column its own header names (so reordered headers never swap values), and
-moves the rows into ``<table>/batch_id=<n>`` from a fresh attempt folder.  A batch already in
+Each run is a file stream with ``availableNow``: the backlog is processed, oldest files first, and
+the stream stops.  A micro-batch receives only file paths.  Executors read their headers, and the
+distinct ones are folded into the stored column list; then the files are read grouped by header,
+binding each value to the column its own header names (so reordered headers never swap values).  The
+batch moves the rows into ``<table>/batch_id=<n>`` from a fresh attempt folder.  A batch already in
 the table is never rewritten, so a batch replayed after a restart adds nothing twice, and
 nothing is ever overwritten or deleted.  Columns a file lacks
 are NULL; a later file with a new column widens the stored list and the table without
@@ -29,11 +29,11 @@ because a new checkpoint against an existing table would ingest every file again
 from __future__ import annotations
 
 import uuid
-from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -46,6 +46,7 @@ from lakestar.sources.landing import (
     RAW_RECORD,
     feed_glob,
     file_columns,
+    files_by_header,
     list_landed_files,
     malformed,
     read_described_files,
@@ -66,6 +67,10 @@ DEFAULT_MAX_FILES_PER_TRIGGER = 1000
 ANY_FILE_AGE = "36500d"
 
 
+def _file_name() -> Column:
+    return F.element_at(F.split("path", "/"), -1)
+
+
 class IngestStateError(RuntimeError):
     """Table and checkpoint are out of step (one exists without the other)."""
 
@@ -98,7 +103,7 @@ class IngestRun:
         return sum(b.malformed for b in self.batches)
 
 
-def fold_columns(stored: list[str], headers: list[list[str]]) -> list[str]:
+def fold_columns(stored: list[str], headers: Iterable[Sequence[str]]) -> list[str]:
     """Stored columns followed by header columns not seen before, in first-seen order."""
     out = list(stored)
     seen = set(out)
@@ -130,8 +135,6 @@ class FeedIngest:
         self.checkpoint = checkpoint.rstrip("/")
         self.file_format = file_format
         self.max_files_per_trigger = max_files_per_trigger
-        self._columns: list[str] = []
-        self._headers: dict[str, tuple[str, ...]] = {}
         self._run: IngestRun | None = None
 
     # ------------------------------------------------------------------ stored state
@@ -154,9 +157,8 @@ class FeedIngest:
 
         Files are logged from what the table holds, and the new stream passes logged files over.
         """
-        headers = self.spark.createDataFrame(
-            [(path.rsplit("/", 1)[-1], len(header)) for path, header in self._headers.items()], "file_name string, columns int"
-        )
+        landed = read_headers(list_landed_files(self.spark, self.landing, self.prefix, self.file_format))
+        headers = landed.select(_file_name().alias("file_name"), F.size("header").alias("columns"))
         of_file = F.col(f"{LANDED_FILE}.file_name").alias("file_name")
         log = (
             self.table_by_batch().groupBy(of_file).agg(F.count(F.lit(1)).alias("rows"))
@@ -219,100 +221,61 @@ class FeedIngest:
                 "does not; restore the table or start with a new checkpoint"
             )
 
-    # ------------------------------------------------------------------ discovery
+    # ------------------------------------------------------------------ headers
 
     @property
     def is_csv(self) -> bool:
         return self.file_format == "csv"
 
-    def _read_columns(self, files: DataFrame) -> list[tuple[str, tuple[str, ...]]]:
-        """(path, columns) of ``files`` in landing order: CSV headers, or file schemas."""
+    def _files_by_header(self, files: DataFrame) -> dict[tuple[str, ...], list[str]]:
+        """Paths of ``files`` under their columns: CSV headers, or the merged schema of other files."""
         if self.is_csv:
-            listed = (
-                read_headers(files)
-                .join(files.select("path", "modificationTime"), "path")
-                .orderBy("modificationTime", "path")
-                .collect()
-            )
-            return [(r.path, tuple(r.header)) for r in listed]
-        paths = [r.path for r in files.orderBy("modificationTime", "path").select("path").collect()]
-        described = file_columns(self.spark, paths, self.file_format)
-        return [(p, described[p]) for p in paths]
-
-    def discover(self) -> list[str]:
-        """Read the headers of files not ingested yet and grow the stored column list.
+            return files_by_header(files)
+        paths = [r.path for r in files.select("path").collect()]
+        return {file_columns(self.spark, paths, self.file_format): paths} if paths else {}
 
-        Files already in the audit log are skipped, so the work per run follows the new files,
-        not the feed's whole history.
-        """
-        files = list_landed_files(self.spark, self.landing, self.prefix, self.file_format)
-        if any(n.startswith(f"{BATCH_COLUMN}=") for n in list_children(self.spark, self.files_path)):
-            done = self.spark.read.parquet(self.files_path).select("file_name").distinct()
-            files = files.join(
-                done, F.element_at(F.split("path", "/"), -1) == F.col("file_name"), "left_anti"
-            )
-        listed = self._read_columns(files)
-        self._headers = dict(listed)
+    def _grow_columns(self, headers: Iterable[tuple[str, ...]]) -> list[str]:
+        """The stored column list after adding the columns of ``headers`` that it lacks."""
         stored = self.stored_columns()
-        columns = fold_columns(stored, [list(h) for _, h in listed])
+        columns = fold_columns(stored, headers)
         if columns != stored:
             self._store_columns(columns)
-        self._columns = columns
         return columns
 
     def landed_records(self, file_names: list[str] | None = None) -> tuple[list[str], DataFrame]:
         """Stored columns, and the records of all landed CSV files or of those named."""
-        if not self._headers or not self._columns:
-            listed = self._read_columns(list_landed_files(self.spark, self.landing, self.prefix, self.file_format))
-            self._headers = dict(listed)
-            stored = self.stored_columns()
-            self._columns = fold_columns(stored, [list(h) for _, h in listed])
-            if self._columns != stored:
-                self._store_columns(self._columns)
-        wanted = None if file_names is None else set(file_names)
-        groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-        for path, header in self._headers.items():
-            if wanted is None or path.rsplit("/", 1)[-1] in wanted:
-                groups[header].append(path)
-        records = read_feed_files(self.spark, dict(groups), self._columns)
+        files = list_landed_files(self.spark, self.landing, self.prefix, self.file_format)
+        if file_names is not None:
+            files = files.where(_file_name().isin(file_names))
+        groups = files_by_header(files)
+        columns = self._grow_columns(groups)
+        records = read_feed_files(self.spark, groups, columns)
         if records is None:
             raise FileNotFoundError(f"no {feed_glob(self.prefix, self.file_format)} files in {self.landing}")
-        return self._columns, records
+        return columns, records
 
     # ------------------------------------------------------------------ micro-batch
 
-    def _header_of(self, paths: list[str]) -> None:
-        missing = [p for p in paths if p not in self._headers]
-        if missing:
-            files = self.spark.createDataFrame([(p, None) for p in missing], "path string, modificationTime timestamp")
-            self._headers.update(dict(self._read_columns(files)))
-            columns = fold_columns(self._columns, [list(self._headers[p]) for p in missing])
-            if columns != self._columns:
-                self._store_columns(columns)
-                self._columns = columns
-
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         progress = self._progress.latest()
         if progress is not None:
             batch_id += progress.first().first_batch
             loaded = self.file_log().where(F.col(BATCH_COLUMN) != batch_id).select("file_name")
-            batch = batch.join(loaded, F.element_at(F.split("path", "/"), -1) == F.col("file_name"), "left_anti")
+            batch = batch.join(loaded, _file_name() == F.col("file_name"), "left_anti")
         target = f"{self.table_path}/{BATCH_COLUMN}={batch_id}"
         if path_exists(self.spark, target):
             return
-        paths = [r.path for r in batch.select("path").collect()]
-        if not paths:
+        groups = self._files_by_header(batch)
+        if not groups:
             return
-        self._header_of(paths)
+        columns = self._grow_columns(groups)
+        widths = {path: len(header) for header, paths in groups.items() for path in paths}
         bad = Observation()
         if self.is_csv:
-            groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-            for p in paths:
-                groups[self._headers[p]].append(p)
-            records = read_feed_files(self.spark, dict(groups), self._columns)
+            records = read_feed_files(self.spark, groups, columns)
             rows = well_formed(records.observe(bad, F.count(RAW_RECORD).alias("records")))
         else:
-            rows = read_described_files(self.spark, paths, self.file_format, self._columns)
+            rows = read_described_files(self.spark, list(widths), self.file_format, columns)
         # Write the batch to a fresh attempt folder, log it, then move it into the table: the
         # table never shows a half-written batch and a replayed batch adds nothing twice.
         attempt = f"{self.table_path}/_attempts/{BATCH_COLUMN}={batch_id}-{uuid.uuid4().hex}"
@@ -324,9 +287,9 @@ class FeedIngest:
             write_once(malformed(records, self.prefix), kept, f"{self.quarantine_path}/_attempts")
             bad_rows = _rows_by_file(self.spark.read.parquet(kept))
         entries = []
-        for p in paths:
-            name = p.rsplit("/", 1)[-1]
-            entries.append((self.prefix, name, good_rows.get(name, 0), len(self._headers[p]), bad_rows.get(name, 0), batch_id))
+        for path, width in widths.items():
+            name = path.rsplit("/", 1)[-1]
+            entries.append((self.prefix, name, good_rows.get(name, 0), width, bad_rows.get(name, 0), batch_id))
         log = self.spark.createDataFrame(
             entries, "feed string, file_name string, rows bigint, columns int, malformed bigint, batch_id bigint"
         ).coalesce(1)
@@ -334,18 +297,17 @@ class FeedIngest:
         if not path_exists(self.spark, target) and not rename(self.spark, attempt, target):
             raise RuntimeError(f"could not move {attempt} to {target}")
         if self._run is not None:
-            self._run.batches.append(BatchStat(batch_id, len(paths), sum(good_rows.values()), sum(bad_rows.values())))
+            self._run.batches.append(BatchStat(batch_id, len(widths), sum(good_rows.values()), sum(bad_rows.values())))
 
     # ------------------------------------------------------------------ running
 
     def start(self, known_table: bool = False) -> StreamingQuery:
-        """Discover headers and start the stream over the current backlog.
+        """Start the stream over the current backlog.
 
         ``known_table`` says that a table without a checkpoint is what the caller expects.
         """
         if not known_table:
             self._check_state()
-        self.discover()
         self._run = IngestRun(self.prefix)
         reader = (
             self.spark.readStream.format("binaryFile")
@@ -357,7 +319,7 @@ class FeedIngest:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
         return (
             reader.load(self.landing)
-            .select("path")
+            .select("path", "modificationTime")
             .writeStream.foreachBatch(self._process)
             .option("checkpointLocation", self.stream_checkpoint)
             .trigger(availableNow=True)
@@ -417,8 +379,8 @@ def _rows_by_file(rows: DataFrame) -> dict[str, int]:
 def run_together(ingests: list[FeedIngest], known_table: bool = False) -> list[IngestRun]:
     """Run several feeds' ingests at once and wait for all of them.
 
-    Each feed keeps its own stream and checkpoint; discovery and the streams run side by side,
-    so their jobs share the cluster instead of queueing one feed behind another.
+    Each feed keeps its own stream and checkpoint; the streams run side by side, so their jobs
+    share the cluster instead of queueing one feed behind another.
     """
     if len(ingests) > 1:
         with ThreadPoolExecutor(max_workers=len(ingests)) as pool:
@@ -437,15 +399,8 @@ def run_together(ingests: list[FeedIngest], known_table: bool = False) -> list[I
 
 def _landed_records(spark: SparkSession, landing: str, prefix: str, file_format: str) -> DataFrame:
     files = list_landed_files(spark, landing, prefix, file_format)
-    listed = (
-        read_headers(files).join(files.select("path", "modificationTime"), "path")
-        .orderBy("modificationTime", "path").collect()
-    )
-    columns = fold_columns([], [list(r.header) for r in listed])
-    groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for r in listed:
-        groups[tuple(r.header)].append(r.path)
-    out = read_feed_files(spark, dict(groups), columns)
+    groups = files_by_header(files)
+    out = read_feed_files(spark, groups, fold_columns([], groups))
     if out is None:
         raise FileNotFoundError(f"no {feed_glob(prefix, file_format)} files in {landing}")
     return out

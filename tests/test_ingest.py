@@ -12,6 +12,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from lakestar.sources.landing import files_by_header, list_landed_files
 from lakestar.streaming.ingest import FeedIngest, IngestStateError, read_landed_feed, read_malformed_records
 from lakestar.streaming.repair import repair_double_load
 
@@ -72,6 +73,26 @@ def test_new_column_widens_table_and_reordered_header_keeps_values(spark, work):
     assert rows == Counter({("1", "a", None): 1, ("2", "b", "yes"): 1})
 
 
+def test_columns_grow_batch_by_batch_in_the_order_their_files_landed(spark, work):
+    os.makedirs(f"{work}/landing")
+    for i, header in enumerate(["id,text", "text,id", "id,late,text", "id,text", "id,later"]):
+        # Names run against the order of landing.
+        row = ",".join(f"{column}{i}" for column in header.split(","))
+        write(f"{work}/landing", f"notes_dataset_{9 - i}.csv", f"{header}\n{row}\n", 1_483_228_800 + i)
+    paths = files_by_header(list_landed_files(spark, f"{work}/landing", "notes_dataset"))
+    assert [(",".join(h), len(p)) for h, p in paths.items()] == [("id,text", 2), ("text,id", 1), ("id,late,text", 1), ("id,later", 1)]
+    small = ingest(spark, work)
+    small.max_files_per_trigger = 2
+    run = small.run()
+    assert (len(run.batches), run.files_read, run.rows_added) == (3, 5, 5)
+    assert small.stored_columns() == ["id", "text", "late", "later"]
+    assert {tuple(r)[:4] for r in small.table().collect()} == {
+        ("id0", "text0", None, None), ("id1", "text1", None, None), ("id2", "text2", "late2", None),
+        ("id3", "text3", None, None), ("id4", None, None, "later4"),
+    }
+    assert {r.file_name[-5]: r.columns for r in small.file_log().collect()} == {"9": 2, "8": 2, "7": 3, "6": 2, "5": 2}
+
+
 def test_table_without_checkpoint_is_refused(spark, work):
     os.makedirs(f"{work}/landing")
     write(f"{work}/landing", "notes_dataset_201701_000.csv", "id,text\n1,a\n", 1_483_228_800)
