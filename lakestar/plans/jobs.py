@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakestar.operators.stored_checks import StoredChecks
 from lakestar.plans import changes, cities, cube, forecast, history, hubs, marts, operations, publishing, quality, restatements, silver
 from lakestar.plans.delivery_estimate import delivery_time_prediction as predict_delivery_time
 from lakestar.plans.gold import GOLD_TABLES, Star, star_from_folder, surviving_seller_rows
@@ -213,6 +214,15 @@ def check_gold_suite(spark: SparkSession, folder: str) -> DataFrame:
     return quality.gold_suite(written)
 
 
+def check_new_silver_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Tests of keys, values and links of the silver tables, kept up in two runs as rows land."""
+    tables, checks = _star(spark, folder).silver, StoredChecks(spark, new_work_dir(spark, "checks"), quality.silver_tests())
+    first_run = history.TWO_RUN_TIMES[0]
+    quality.check_landed_rows(checks, tables, "first", before=first_run)
+    quality.check_landed_rows(checks, tables, "second", since=first_run)
+    return checks.results()
+
+
 # --------------------------------------------------------------------------- marts
 
 

@@ -8,6 +8,7 @@ malformed dates make some of them fail on real data; the suite reports, it does
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -27,8 +28,9 @@ from lakestar.operators.checks import (
     check_unique_combination,
     run_tests,
 )
+from lakestar.operators.stored_checks import StoredChecks
 from lakestar.plans.gold import Star
-from lakestar.plans.silver import ORDER_STATUSES
+from lakestar.plans.silver import ORDER_STATUSES, SILVER_GRAINS, SILVER_LINKS, Silver
 
 # The 27 Brazilian state codes accepted for customer and seller states.
 STATES = (
@@ -96,6 +98,31 @@ def gold_suite(tables: Mapping[str, DataFrame]) -> DataFrame:
     return run_tests(tables, gold_tests())
 
 
+def silver_tests() -> list[DataTest]:
+    """Keys, listed values and parents of the silver tables."""
+    tests = [DataTest(table, UNIQUE_COMBINATION, grain) for table, grain in SILVER_GRAINS.items()]
+    tests += [DataTest(table, NOT_NULL, (c,)) for table, grain in SILVER_GRAINS.items() for c in grain]
+    tests += [DataTest(child, RELATIONSHIPS, (c,), to=parent, field_name=p) for child, c, parent, p in SILVER_LINKS]
+    return tests + [
+        DataTest("customers", ACCEPTED_VALUES, ("customer_state",), values=STATES),
+        DataTest("sellers", ACCEPTED_VALUES, ("seller_state",), values=STATES),
+        DataTest("order_payments", ACCEPTED_VALUES, ("payment_type",), values=PAYMENT_TYPES),
+    ]
+
+
+def check_landed_rows(
+    checks: StoredChecks, silver: Silver, run: str, since: dt.datetime | None = None, before: dt.datetime | None = None
+) -> None:
+    """Add to ``checks``, as ``run``, the silver rows that landed from ``since`` on and ``before`` a time."""
+    landed = F.col("landed_file.file_modification_time")
+    new = F.lit(True)
+    if since is not None:
+        new &= landed >= F.lit(since)
+    if before is not None:  # rows of unknown time come first
+        new &= landed.isNull() | (landed < F.lit(before))
+    checks.add(run, {table: silver.table(table).where(new) for table in SILVER_GRAINS})
+
+
 def duplicate_review_ids(star: Star) -> DataFrame:
     return check_unique(star.fct_order_reviews, "review_id").select("review_id", "n")
 

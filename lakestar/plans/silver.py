@@ -303,6 +303,16 @@ SILVER_GRAINS: dict[str, tuple[str, ...]] = {
     "category_translation": ("product_category_name",),
 }
 
+#: Links of the order model: child table and column, parent table and column.
+SILVER_LINKS = (
+    ("order_items", "order_id", "orders", "order_id"),
+    ("order_payments", "order_id", "orders", "order_id"),
+    ("order_reviews", "order_id", "orders", "order_id"),
+    ("orders", "customer_id", "customers", "customer_id"),
+    ("order_items", "product_id", "products", "product_id"),
+    ("order_items", "seller_id", "sellers", "seller_id"),
+)
+
 
 def silver_duplicate_keys(silver: Silver) -> DataFrame:
     """Per silver table: rows, distinct grain keys, repeated keys and exact extra copies.
@@ -345,16 +355,8 @@ def silver_duplicate_keys(silver: Silver) -> DataFrame:
 
 def orphan_report(silver: Silver) -> DataFrame:
     """Per parent-child link: child rows with a non-NULL key and how many have no parent."""
-    links = (
-        ("order_items", "order_id", "orders", "order_id"),
-        ("order_payments", "order_id", "orders", "order_id"),
-        ("order_reviews", "order_id", "orders", "order_id"),
-        ("orders", "customer_id", "customers", "customer_id"),
-        ("order_items", "product_id", "products", "product_id"),
-        ("order_items", "seller_id", "sellers", "seller_id"),
-    )
     parts = []
-    for child, ccol, parent, pcol in links:
+    for child, ccol, parent, pcol in SILVER_LINKS:
         keys = silver.table(child).select(F.col(ccol).alias("k")).filter(F.col("k").isNotNull())
         parent_keys = silver.table(parent).select(F.col(pcol).alias("pk")).distinct()
         matched = keys.join(parent_keys, F.col("k") == F.col("pk"), "left").agg(
