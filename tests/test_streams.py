@@ -131,3 +131,18 @@ def test_rule_counts_are_complete_after_a_stopped_run(spark, monkeypatch, stoppe
     }
     stored = spark.read.schema(bronze.schema).parquet(f"{work}/silver").select("order_id")
     assert rows(stored) == rows(to_silver(bronze, "orders").select("order_id"))
+
+
+def test_state_is_dealt_over_no_more_partitions_than_the_cluster_can_use(spark):
+    work = tempfile.mkdtemp(prefix="lakestar-stream-test-")
+    bronze = land_orders(spark, f"{work}/bronze")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    useful = max(32, 2 * spark.sparkContext.defaultParallelism)
+    spark.conf.set("spark.sql.shuffle.partitions", str(useful + 40))
+    try:
+        daily_order_counts_stream(spark, f"{work}/bronze/part*", bronze.schema, f"{work}/daily")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(useful + 40)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    for stream in ("daily",):
+        assert len([n for n in os.listdir(f"{work}/{stream}/state/0") if n.isdigit()]) == useful
