@@ -141,8 +141,9 @@ def test_state_is_dealt_over_no_more_partitions_than_the_cluster_can_use(spark):
     spark.conf.set("spark.sql.shuffle.partitions", str(useful + 40))
     try:
         daily_order_counts_stream(spark, f"{work}/bronze/part*", bronze.schema, f"{work}/daily")
+        current_orders_stream(spark, f"{work}/bronze/part*", bronze.schema, f"{work}/current")
         assert spark.conf.get("spark.sql.shuffle.partitions") == str(useful + 40)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", usual)
-    for stream in ("daily",):
+    for stream in ("daily", "current"):
         assert len([n for n in os.listdir(f"{work}/{stream}/state/0") if n.isdigit()]) == useful
