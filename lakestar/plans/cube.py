@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakestar.operators.joins import lookup
@@ -19,21 +19,53 @@ from lakestar.sources.tables import VersionedTable
 CATEGORY = "english_category_name"
 ATTRIBUTES = ("purchase_month", "customer_state", "seller_state", CATEGORY)
 MEASURES = ("items", "revenue", "freight", "orders", "buyers")
+# Six sort orders, given by places in ATTRIBUTES: each subset is the start of one of them, and is listed
+# with it by its length.
+SORT_ORDERS = (
+    ((0, 1, 2, 3), (0, 1, 2, 3, 4)),
+    ((1, 2, 3), (1, 2, 3)),
+    ((2, 0, 3), (1, 2, 3)),
+    ((3, 0, 1), (1, 2, 3)),
+    ((1, 3), (2,)),
+    ((2, 3), (2,)),
+)
 
 
-def _grouped(sales: DataFrame, subsets: list[tuple[str, ...]]) -> DataFrame:
-    """Summaries of ``sales`` by each of the subsets; attributes outside a subset are NULL."""
+def _sums(sales: DataFrame, subsets: list[tuple[str, ...]]) -> DataFrame:
+    """Sums of ``sales`` by each of the subsets; attributes outside a subset are NULL."""
     named = F.concat_ws(",", *[F.when(F.grouping(a) == 0, F.lit(a)) for a in ATTRIBUTES])
     return sales.groupingSets([[F.col(a) for a in s] for s in subsets], *[F.col(a) for a in ATTRIBUTES]).agg(
         named.alias("attributes"),
         F.sum("items").alias("items"),
         F.sum("revenue").cast("decimal(22,2)").alias("revenue"),
         F.sum("freight").cast("decimal(22,2)").alias("freight"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("sk_customer").alias("buyers"),
     )
 
 
+def _different(sales: DataFrame, identifier: str, measure: str) -> DataFrame:
+    """How many values of ``identifier`` each group has, for all subsets, as column ``measure``.
+
+    Rows are shuffled once, by identifier.  There the first row that an identifier has in a group is
+    marked, for each subset, and the marks are added up: identifiers aren't shuffled for every subset.
+    """
+    rows = sales.where(F.col(identifier).isNotNull()).select(identifier, *ATTRIBUTES).repartition(identifier)
+    groups = []
+    for places, lengths in SORT_ORDERS:
+        names = [ATTRIBUTES[p] for p in places]
+        for n in lengths:
+            subset = [a for a in ATTRIBUTES if a in names[:n]]
+            mark = f"first_{len(groups)}"
+            in_group = Window.partitionBy(identifier, *names[:n]).orderBy(*(names[n:] or [identifier]))
+            rows = rows.withColumn(mark, F.row_number().over(in_group) == 1)
+            group = F.struct(
+                F.lit(",".join(subset)).alias("attributes"),
+                *[F.when(F.lit(a in subset), F.col(a)).alias(a) for a in ATTRIBUTES],
+            )
+            groups.append(F.when(F.col(mark), group))
+    marked = rows.select(F.explode(F.array_compact(F.array(*groups))).alias("marked")).select("marked.*")
+    return marked.groupBy("attributes", *ATTRIBUTES).agg(F.count(F.lit(1)).alias(measure))
+
+
 def build_sales_cube(star: Star, root: str) -> DataFrame:
     """Store item sales by all 16 subsets of :data:`ATTRIBUTES` below ``root``; returns the table.
 
@@ -48,10 +80,24 @@ def build_sales_cube(star: Star, root: str) -> DataFrame:
     )
     by_order = VersionedTable(star.spark, f"{root}/sales_by_order").commit(by_order)
 
-    others = [s for n in range(len(ATTRIBUTES)) for s in combinations(ATTRIBUTES[:-1], n)]
-    plain = _grouped(by_order.withColumn(CATEGORY, F.lit(None).cast("string")), others)
     categories = lookup(by_order, star.dim_product, "sk_product", "sk_product", [(CATEGORY, CATEGORY)])
-    cube = plain.unionByName(_grouped(categories, [(*s, CATEGORY) for s in others]))
+    categories = VersionedTable(star.spark, f"{root}/sales_by_category").commit(categories)
+
+    others = [s for n in range(len(ATTRIBUTES)) for s in combinations(ATTRIBUTES[:-1], n)]
+    parts = _sums(by_order.withColumn(CATEGORY, F.lit(None).cast("string")), others)
+    for more in (
+        _sums(categories, [(*s, CATEGORY) for s in others]),
+        _different(categories, "order_id", "orders"),
+        _different(categories, "sk_customer", "buyers"),
+    ):
+        parts = parts.unionByName(more, allowMissingColumns=True)
+    cube = parts.groupBy("attributes", *ATTRIBUTES).agg(
+        F.sum("items").alias("items"),
+        F.sum("revenue").cast("decimal(22,2)").alias("revenue"),
+        F.sum("freight").cast("decimal(22,2)").alias("freight"),
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
+        F.coalesce(F.sum("buyers"), F.lit(0)).alias("buyers"),
+    )
     # Rows of one subset lie together, so an answer skips the others' row groups.
     ordered = cube.select("attributes", *ATTRIBUTES, *MEASURES).repartitionByRange("attributes", *ATTRIBUTES)
     return VersionedTable(star.spark, f"{root}/sales_cube").commit(ordered.sortWithinPartitions("attributes"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,3 +67,25 @@ def test_cube_answers_without_the_fact(spark, tiny_folder, tmp_path):
     assert cube.sales_by(stored).first()["items"] == star.fct_order_items.count()
     with pytest.raises(ValueError, match="colour"):
         cube.sales_by(stored, "colour")
+
+
+def test_identifiers_are_counted_in_every_subset_after_one_shuffle(spark):
+    """Made-up sales: orders spread over months, states and categories, some without an identifier."""
+    pick = lambda seed, n: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n))
+    text = lambda seed: F.nullif(pick(seed, 3).cast("string"), F.lit("0"))
+    sales = spark.range(500).select(
+        F.nullif(pick(1, 90).cast("string"), F.lit("7")).alias("order_id"),
+        F.date_add(F.lit(dt.date(2017, 1, 1)), pick(2, 3).cast("int")).alias("purchase_month"),
+        text(3).alias("customer_state"), text(4).alias("seller_state"), text(5).alias(cube.CATEGORY),
+    )
+    counted = cube._different(sales, "order_id", "orders")
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(order_id") == 1 and plan.count("Exchange hashpartitioning") == 2
+    sold, found = sales.collect(), {tuple(r)[:-1]: r.orders for r in counted.collect()}
+    expected: dict[tuple, set] = {}
+    for n in range(5):
+        for subset in combinations(cube.ATTRIBUTES, n):
+            for r in sold:
+                group = (",".join(subset), *[r[a] if a in subset else None for a in cube.ATTRIBUTES])
+                expected.setdefault(group, set()).update({r.order_id} - {None})
+    assert found == {group: len(orders) for group, orders in expected.items() if orders}
