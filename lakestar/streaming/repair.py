@@ -64,7 +64,8 @@ def repair_double_load(ingest: FeedIngest) -> DataFrame:
             "file_name", F.col("found.rows").alias("rows_found"), F.col("wanted.rows").alias("rows_left"), (~same).alias("differs")
         )
     )
-    differing = files.where("differs").select("file_name")
+    # Names of files are few beside rows, so the table's rows stay where they are.
+    differing = F.broadcast(files.where("differs").select("file_name"))
     touched = stored.join(differing, F.col(f"{LANDED_FILE}.file_name") == F.col("file_name"), "left_semi")
     batches = [r[0] for r in touched.select(BATCH_COLUMN).distinct().collect()]
     first_free = max([*_batches(ingest, ingest.table_path), *_batches(ingest, ingest.files_path), -1]) + 1

@@ -12,6 +12,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from lakestar.sources import landing
 from lakestar.sources.landing import files_by_header, list_landed_files
 from lakestar.streaming.ingest import FeedIngest, IngestStateError, read_landed_feed, read_malformed_records
 from lakestar.streaming.repair import repair_double_load
@@ -163,3 +164,42 @@ def test_files_loaded_twice_are_repaired(spark, work, lost):
     assert {r.rows_removed for r in repair_double_load(again).collect()} == {0}
     assert again.table().count() == 8 and again.run().rows_added == 0
     assert again.file_log().count() == 5
+
+
+@pytest.mark.parametrize("spanning", [False, True])
+def test_tasks_share_a_large_file_unless_its_records_span_lines(spark, work, monkeypatch, spanning):
+    os.makedirs(f"{work}/landing")
+    odd = ['a ""b"", c', "", "it's", "", "ü"]
+    lines = [f'{i},"{odd[i % 5]}",{i % 7}' + (",x" if i % 100 == 3 else "") for i in range(2_000)]
+    if spanning:
+        lines[1_000] = '1000,x"","two\nlines"'
+    write(f"{work}/landing", "notes_dataset 201701_000.csv", "id,text,extra\n" + "\n".join(lines) + "\n", 1_483_228_800)
+
+    def read() -> tuple[int, Counter, Counter]:
+        rows = read_landed_feed(spark, f"{work}/landing", "notes_dataset")
+        bad = read_malformed_records(spark, f"{work}/landing", "notes_dataset").drop("landed_file")
+        values = rows.select("id", "text", "extra", "landed_file.file_name")
+        return rows.rdd.getNumPartitions(), Counter(map(tuple, values.collect())), Counter(map(tuple, bad.collect()))
+
+    by_one_task = read()
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    monkeypatch.setattr(landing, "SHARED_FILE_BYTES", 1_000)
+    try:
+        shared = read()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert by_one_task[0] == 1 and (shared[0] == 1 if spanning else shared[0] > 4)
+    assert shared[1:] == by_one_task[1:]
+    assert sum(shared[1].values()) == 1_980 and sum(shared[2].values()) == 20
+
+
+@pytest.mark.parametrize(
+    ("line", "alone"),
+    [
+        ("a,b", True), ('"a, ""b""",,"c"', True), ("a,", True), ('""', True), ('"a', False), ('a"b,c', False),
+        ('x"","two', False), ("a\r", False), ("", False), (" ", False), ('"' + 'a""' * 50_000 + '",b', True),
+    ],
+)
+def test_records_that_fill_their_line(spark, line, alone):
+    assert spark.createDataFrame([(line,)], "line string").select(F.col("line").rlike(landing.RECORD_IN_A_LINE)).first()[0] is alone
