@@ -203,3 +203,20 @@ def test_tasks_share_a_large_file_unless_its_records_span_lines(spark, work, mon
 )
 def test_records_that_fill_their_line(spark, line, alone):
     assert spark.createDataFrame([(line,)], "line string").select(F.col("line").rlike(landing.RECORD_IN_A_LINE)).first()[0] is alone
+
+
+def test_a_batch_starts_few_jobs(spark, work):
+    """A long backlog is many small batches, so each job of a batch counts."""
+    os.makedirs(f"{work}/landing")
+    write(f"{work}/landing", "notes_dataset_201701_000.csv", "id,text\n1,a\n2,b\n", 1_483_228_800)
+    feed = ingest(spark, work)
+    spark.sparkContext.setJobGroup(work, "one batch")
+    try:
+        feed._process(list_landed_files(spark, f"{work}/landing", "notes_dataset"), 0)
+        first = len(spark.sparkContext.statusTracker().getJobIdsForGroup(work))
+        feed._process(list_landed_files(spark, f"{work}/landing", "notes_dataset"), 1)
+        second = len(spark.sparkContext.statusTracker().getJobIdsForGroup(work)) - first
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert feed.file_log().count() == 2
+    assert second <= 10, second
